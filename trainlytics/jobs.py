@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trainlytics.operators import cleansing, coverage, joins
+from trainlytics.operators import cleansing, coverage, joins, quality, reports
+from trainlytics.operators.materialize import materialize
 from trainlytics.sources.raw import RawTables
 
 
@@ -142,3 +143,153 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "department_training_summary": coverage.department_summary_events(layers.completions, layers.employees),
         }
     )
+
+
+# ------------------------------------------------------------ quality checks
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-mart rows with no skill (the mart's not-null test on skill)."""
+    return quality.check_not_null(Layers(spark, data_dir).coverage_mart(), "skill")
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw employee ids that occur in more than one HR row."""
+    return quality.check_unique(RawTables(spark, data_dir).employees, "employee_id")
+
+
+def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event-grain keys (as sent) held by more than one event row."""
+    return quality.check_unique_combination(
+        RawTables(spark, data_dir).completions, ["event_id", "employee_id", "course_id", "enrolled_date"]
+    )
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-mart skills outside the twelve current skills."""
+    return quality.check_accepted_values(Layers(spark, data_dir).coverage_mart(), "skill", quality.CURRENT_SKILLS)
+
+
+def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-mart rows whose best score lies outside 0 to 100."""
+    return quality.check_accepted_range(Layers(spark, data_dir).coverage_mart(), "best_quiz_score", 0, 100)
+
+
+def source_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five declared raw-source tests with failure counts."""
+    raw = RawTables(spark, data_dir)
+    return quality.source_contract_checks(raw.employees, raw.courses, raw.completions)
+
+
+def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both marts, each computed once into the checkpoint folder."""
+    mart = materialize(Layers(spark, data_dir).coverage_mart())
+    return mart, materialize(coverage.department_summary_skills(mart))
+
+
+def mart_contract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten declared tests on the coverage and department marts."""
+    return quality.mart_contract_checks(*_marts(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fifteen declared contracts with failure counts."""
+    return quality.quality_report(source_contract_checks(spark, data_dir), mart_contract_checks(spark, data_dir))
+
+
+# ----------------------------------------------------------------- reports
+
+
+def department_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw department spelling with its canonical value and usage."""
+    return reports.department_spelling_map(RawTables(spark, data_dir).employees)
+
+
+def unparseable_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of raw values that fail their parse rule."""
+    raw = RawTables(spark, data_dir)
+    return reports.unparseable_values_report(raw.employees, raw.courses, raw.completions)
+
+
+def status_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events whose sent status disagrees with the completion date, by kind."""
+    events = cleansing.clean_completions(RawTables(spark, data_dir).completions, keep_raw_status=True)
+    return reports.status_conflict_report(events)
+
+
+def event_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids delivered more than once, with copies and distinct payloads."""
+    return reports.event_retry_report(RawTables(spark, data_dir).completions)
+
+
+def event_key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-grain keys repeated in the staging events (conflicting retries)."""
+    return reports.event_key_duplicates(Layers(spark, data_dir).stg_completions)
+
+
+def orphan_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events whose learner or course is unknown."""
+    layers = Layers(spark, data_dir)
+    return reports.orphan_events_report(layers.completions, layers.courses, layers.employees)
+
+
+def reenrolment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learner-course pairs enrolled under more than one event id."""
+    return reports.reenrolment_report(Layers(spark, data_dir).completions)
+
+
+def course_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: enrolments, completions, rate, mean score, median days."""
+    layers = Layers(spark, data_dir)
+    return reports.course_effectiveness(layers.completions, layers.courses)
+
+
+def monthly_training_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly enrolments, completions and enrolling learners."""
+    return reports.monthly_training_activity(Layers(spark, data_dir).completions)
+
+
+def training_hours_by_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated hours of distinct courses each learner completed."""
+    layers = Layers(spark, data_dir)
+    return reports.training_hours_by_employee(layers.completions, layers.courses, layers.employees)
+
+
+def open_skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills each employee started but has not finished."""
+    return reports.open_skill_gaps(Layers(spark, data_dir).coverage())
+
+
+def department_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and skill: learners, completers and completed share."""
+    return reports.department_skill_matrix(Layers(spark, data_dir).coverage())
+
+
+def manager_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line manager: reports, active reports, completing reports."""
+    layers = Layers(spark, data_dir)
+    return reports.manager_team_coverage(layers.employees, layers.coverage())
+
+
+def safety_training_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: employees who completed workplace safety."""
+    layers = Layers(spark, data_dir)
+    return reports.safety_training_compliance(layers.employees, layers.coverage())
+
+
+def role_skill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee, required skills of their role not yet completed."""
+    layers = Layers(spark, data_dir)
+    return reports.role_skill_gaps(layers.employees, layers.coverage(), layers.raw.role_skills)
+
+
+def path_parity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows where clean-layer coverage and the staging mart disagree."""
+    layers = Layers(spark, data_dir)
+    return reports.path_parity_report(layers.coverage(), layers.coverage_mart())
+
+
+def approx_learners_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct learners per department (within a few percent)."""
+    layers = Layers(spark, data_dir)
+    return reports.approx_learners_by_department(layers.completions, layers.employees)

@@ -172,4 +172,64 @@ rollup AS (
     FROM coverage
     WHERE employee_id IS NOT NULL
     GROUP BY employee_id
+),
+dept_mart AS (
+    SELECT department,
+           CAST(count(DISTINCT employee_id) AS BIGINT) AS employees_engaged,
+           CAST(sum(skill_completed) AS BIGINT) AS completions,
+           CASE WHEN count(best_quiz_score) = 0 THEN NULL
+                ELSE sign(sum(CAST(round(best_quiz_score * 1000000) AS HUGEINT)))
+                     * ((2 * abs(sum(CAST(round(best_quiz_score * 1000000) AS HUGEINT))) * 10 + count(best_quiz_score) * 1000000)
+                        // (2 * count(best_quiz_score) * 1000000)) / 10.0 END AS avg_quiz_score,
+           CASE WHEN count(fastest_days_to_complete) = 0 THEN NULL
+                ELSE sign(sum(CAST(fastest_days_to_complete AS HUGEINT)))
+                     * ((2 * abs(sum(CAST(fastest_days_to_complete AS HUGEINT))) * 10 + count(fastest_days_to_complete))
+                        // (2 * count(fastest_days_to_complete))) / 10.0 END AS avg_days_to_complete
+    FROM coverage_mart
+    GROUP BY department
+),
+accepted_skills AS (
+    SELECT * FROM (VALUES ('stream_processing'), ('data_visualization'), ('cloud_cost_control'),
+                          ('incident_response'), ('contract_drafting'), ('people_coaching'),
+                          ('budget_forecasting'), ('privacy_compliance'), ('supplier_negotiation'),
+                          ('statistics_basics'), ('service_design'), ('workplace_safety')) t(skill)
+),
+source_checks AS (
+    SELECT 'hris_employees' AS table_name, 'employee_id' AS column_name, 'not_null' AS test,
+           (SELECT CAST(count(*) AS BIGINT) FROM hris_employees WHERE employee_id IS NULL) AS failures
+    UNION ALL SELECT 'hris_employees', 'employee_id', 'unique',
+           (SELECT CAST(count(*) AS BIGINT) FROM (SELECT employee_id FROM hris_employees WHERE employee_id IS NOT NULL
+                                                  GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'course_catalog', 'course_id', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM course_catalog WHERE course_id IS NULL)
+    UNION ALL SELECT 'course_catalog', 'course_id', 'unique',
+           (SELECT CAST(count(*) AS BIGINT) FROM (SELECT course_id FROM course_catalog WHERE course_id IS NOT NULL
+                                                  GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'lms_completions', 'event_id', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM lms_completions WHERE event_id IS NULL)
+),
+mart_checks AS (
+    SELECT 'fct_employee_skill_coverage' AS table_name, 'employee_id,skill' AS column_name, 'unique_combination' AS test,
+           (SELECT CAST(count(*) AS BIGINT) FROM (SELECT employee_id, skill FROM coverage_mart GROUP BY ALL HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'employee_id', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM coverage_mart WHERE employee_id IS NULL)
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'skill', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM coverage_mart WHERE skill IS NULL)
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'skill', 'accepted_values',
+           (SELECT CAST(count(DISTINCT skill) AS BIGINT) FROM coverage_mart
+            WHERE skill IS NOT NULL AND skill NOT IN (SELECT skill FROM accepted_skills))
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'skill_completed', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM coverage_mart WHERE skill_completed IS NULL)
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'skill_completed', 'accepted_values',
+           (SELECT CAST(count(DISTINCT skill_completed) AS BIGINT) FROM coverage_mart
+            WHERE skill_completed IS NOT NULL AND skill_completed NOT IN (0, 1))
+    UNION ALL SELECT 'fct_employee_skill_coverage', 'best_quiz_score', 'accepted_range',
+           (SELECT CAST(count(*) AS BIGINT) FROM coverage_mart WHERE best_quiz_score < 0 OR best_quiz_score > 100)
+    UNION ALL SELECT 'rpt_department_training_summary', 'department', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM dept_mart WHERE department IS NULL)
+    UNION ALL SELECT 'rpt_department_training_summary', 'department', 'unique',
+           (SELECT CAST(count(*) AS BIGINT) FROM (SELECT department FROM dept_mart WHERE department IS NOT NULL
+                                                  GROUP BY 1 HAVING count(*) > 1))
+    UNION ALL SELECT 'rpt_department_training_summary', 'employees_engaged', 'not_null',
+           (SELECT CAST(count(*) AS BIGINT) FROM dept_mart WHERE employees_engaged IS NULL)
 )

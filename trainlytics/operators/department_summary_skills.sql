@@ -1,13 +1 @@
-SELECT department,
-       CAST(count(DISTINCT employee_id) AS BIGINT) AS employees_engaged,
-       CAST(sum(skill_completed) AS BIGINT) AS completions,
-       CASE WHEN count(best_quiz_score) = 0 THEN NULL
-            ELSE sign(sum(CAST(round(best_quiz_score * 1000000) AS HUGEINT)))
-                 * ((2 * abs(sum(CAST(round(best_quiz_score * 1000000) AS HUGEINT))) * 10 + count(best_quiz_score) * 1000000)
-                    // (2 * count(best_quiz_score) * 1000000)) / 10.0 END AS avg_quiz_score,
-       CASE WHEN count(fastest_days_to_complete) = 0 THEN NULL
-            ELSE sign(sum(CAST(fastest_days_to_complete AS HUGEINT)))
-                 * ((2 * abs(sum(CAST(fastest_days_to_complete AS HUGEINT))) * 10 + count(fastest_days_to_complete))
-                    // (2 * count(fastest_days_to_complete))) / 10.0 END AS avg_days_to_complete
-FROM coverage_mart
-GROUP BY department
+SELECT * FROM dept_mart
