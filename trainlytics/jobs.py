@@ -8,9 +8,12 @@ whole raw tables, so its work grows with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trainlytics.operators import cleansing, coverage, joins, quality, reports
+from trainlytics.operators import cleansing, coverage, features, joins, model, quality, reports, stats
 from trainlytics.operators.materialize import materialize
+from trainlytics.plans import training
+from trainlytics.session import work_dir
 from trainlytics.sources.raw import RawTables
 
 
@@ -293,3 +296,141 @@ def approx_learners_by_department(spark: SparkSession, data_dir: str) -> DataFra
     """Estimated distinct learners per department (within a few percent)."""
     layers = Layers(spark, data_dir)
     return reports.approx_learners_by_department(layers.completions, layers.employees)
+
+
+# ------------------------------------------------------- features and model
+
+
+def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: skills completed over skills touched (0 when none)."""
+    rollup = coverage.employee_rollup(Layers(spark, data_dir).coverage())
+    return features.with_completion_rate(rollup).select(
+        "employee_id", "skills_completed", "skills_touched", "completion_rate"
+    )
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score and mean days with gaps filled by each column's exact median."""
+    rollup = training.employee_rollup(Layers(spark, data_dir).coverage())
+    filled = features.impute_median(rollup, [features.SCORE, features.DAYS])
+    return filled.select(
+        "employee_id",
+        features.SCORE,
+        features.DAYS,
+        F.col(f"imputed_{features.SCORE}").alias("imputed_score"),
+        F.col(f"imputed_{features.DAYS}").alias("imputed_days"),
+    )
+
+
+def label_above_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-completer label: completion rate strictly above its exact median."""
+    rollup = training.employee_rollup(Layers(spark, data_dir).coverage())
+    labelled = features.label_above_median(features.with_completion_rate(rollup), features.RATE)
+    return labelled.select(
+        "employee_id", features.RATE, F.col(f"median_{features.RATE}").alias("median_rate"), features.LABEL
+    )
+
+
+def employee_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's per-employee feature table with the label."""
+    return training.build_features(Layers(spark, data_dir).coverage())
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of every department and role value, with employee counts."""
+    table = training.build_features(Layers(spark, data_dir).coverage())
+    return features.encoding_table(table, features.fit_encoders(table))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee the six model inputs in order, with the label."""
+    table = training.build_features(Layers(spark, data_dir).coverage())
+    return model.assemble_features(table, features.fit_encoders(table))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, exact-size 80/20 split of employees keeping the label balance."""
+    table = training.build_features(Layers(spark, data_dir).coverage())
+    split = features.stratified_split(table, features.LABEL, "employee_id", training.TEST_FRACTION, training.SEED)
+    return split.select("employee_id", features.LABEL, "split")
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of the rule-based baseline prediction against the label."""
+    table = training.rule_score(training.build_features(Layers(spark, data_dir).coverage()))
+    return model.classification_report(table, features.LABEL, "prediction")
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the rule-based baseline score against the label."""
+    table = training.rule_score(training.build_features(Layers(spark, data_dir).coverage()))
+    return model.roc_auc_frame(spark, table, features.LABEL, "score")
+
+
+def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three feature medians, approximated in one pass for huge tables."""
+    rollup = features.with_completion_rate(coverage.employee_rollup(Layers(spark, data_dir).coverage()))
+    return stats.approx_medians(rollup, [features.SCORE, features.DAYS, features.RATE])
+
+
+def _fitted(spark: SparkSession, data_dir: str):
+    data = training.prepare(Layers(spark, data_dir).coverage())
+    return data, training.fit(data)
+
+
+def train_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the forest on the training part; its predictions on that part."""
+    data, fitted = _fitted(spark, data_dir)
+    scored = model.predict_propensity(fitted, data.train)
+    return scored.select("employee_id", features.LABEL, "prediction", "probability")
+
+
+def predict_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every employee with the fitted forest."""
+    data, fitted = _fitted(spark, data_dir)
+    scored = model.predict_propensity(fitted, data.features)
+    return scored.select("employee_id", "split", features.LABEL, "prediction", "probability")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each model input, ranked."""
+    _, fitted = _fitted(spark, data_dir)
+    return model.feature_importances(spark, fitted)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the fitted pipeline, loads it, and scores every employee with both."""
+    data, fitted = _fitted(spark, data_dir)
+    path = work_dir(spark, "propensity-model")
+    model.save_model(fitted, path)
+    loaded = model.load_model(path)
+    saved = model.predict_propensity(fitted, data.features).select(
+        "employee_id", F.col("probability").alias("probability_saved"), F.col("prediction").alias("prediction_saved")
+    )
+    again = model.predict_propensity(loaded, data.features).select(
+        "employee_id", F.col("probability").alias("probability_loaded"), F.col("prediction").alias("prediction_loaded")
+    )
+    return saved.join(again, "employee_id").select(
+        "employee_id", "probability_saved", "probability_loaded", "prediction_saved", "prediction_loaded"
+    )
+
+
+def propensity_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model job end to end; returns the test-part metrics."""
+    result = training.run(spark, Layers(spark, data_dir).coverage(), work_dir(spark, "propensity-model"))
+    return result.metrics
+
+
+def skill_gap_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required skills each employee lacks, with their completion propensity."""
+    layers = Layers(spark, data_dir)
+    cov_table = materialize(layers.coverage())
+    gaps = reports.role_skill_gaps(layers.employees, cov_table, layers.raw.role_skills)
+    data = training.prepare(cov_table)
+    fitted = training.fit(data)
+    scores = model.predict_propensity(fitted, data.features).select(
+        "employee_id", F.col("probability").alias("propensity")
+    )
+    return gaps.join(scores, "employee_id", "left").select(
+        "employee_id", "role_title", "skill", "gap", "attempts", "propensity"
+    )

@@ -232,4 +232,39 @@ mart_checks AS (
                                                   GROUP BY 1 HAVING count(*) > 1))
     UNION ALL SELECT 'rpt_department_training_summary', 'employees_engaged', 'not_null',
            (SELECT CAST(count(*) AS BIGINT) FROM dept_mart WHERE employees_engaged IS NULL)
+),
+rated AS (
+    SELECT *, CASE WHEN skills_touched = 0 THEN 0.0 ELSE skills_completed / skills_touched END AS completion_rate
+    FROM rollup
+),
+feature_medians AS (
+    SELECT median(avg_quiz_score) AS m_score, median(avg_days_to_complete) AS m_days,
+           median(completion_rate) AS m_rate
+    FROM rated
+),
+features AS (
+    SELECT r.employee_id, r.department, r.role_title, r.total_attempts, r.skills_completed, r.skills_touched,
+           coalesce(r.avg_quiz_score, m.m_score) AS avg_quiz_score,
+           coalesce(r.avg_days_to_complete, m.m_days) AS avg_days_to_complete,
+           r.completion_rate,
+           CAST(coalesce(r.completion_rate > m.m_rate, false) AS INTEGER) AS high_completer
+    FROM rated r, feature_medians m
+),
+label_codes AS (
+    SELECT 'department' AS column_name, value,
+           CAST(CASE WHEN value IS NULL THEN (SELECT count(DISTINCT department) FROM features)
+                     ELSE dense_rank() OVER (PARTITION BY value IS NULL ORDER BY value) - 1 END AS INTEGER) AS code,
+           employees
+    FROM (SELECT department AS value, CAST(count(*) AS BIGINT) AS employees FROM features GROUP BY 1)
+    UNION ALL
+    SELECT 'role_title', value,
+           CAST(CASE WHEN value IS NULL THEN (SELECT count(DISTINCT role_title) FROM features)
+                     ELSE dense_rank() OVER (PARTITION BY value IS NULL ORDER BY value) - 1 END AS INTEGER),
+           employees
+    FROM (SELECT role_title AS value, CAST(count(*) AS BIGINT) AS employees FROM features GROUP BY 1)
+),
+rule_scored AS (
+    SELECT *, total_attempts - skills_touched AS score,
+           CASE WHEN total_attempts - skills_touched >= 3 THEN 1 ELSE 0 END AS prediction
+    FROM features
 )
