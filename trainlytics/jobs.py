@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from trainlytics.operators import cleansing, coverage, features, joins, model, quality, reports, stats
 from trainlytics.operators.materialize import materialize
-from trainlytics.plans import training
+from trainlytics.plans import refresh, training
 from trainlytics.session import work_dir
+from trainlytics.sources import layers
 from trainlytics.sources.raw import RawTables
 
 
@@ -434,3 +435,38 @@ def skill_gap_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.join(scores, "employee_id", "left").select(
         "employee_id", "role_title", "skill", "gap", "attempts", "propensity"
     )
+
+
+# ------------------------------------------------------------- batch plans
+
+
+def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean layer refresh into a fresh folder; stored row counts."""
+    return refresh.silver_refresh(spark, RawTables(spark, data_dir), work_dir(spark, "silver"))
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean layer, then coverage and department summary stored and exported."""
+    silver_dir = work_dir(spark, "silver")
+    refresh.silver_refresh(spark, RawTables(spark, data_dir), silver_dir)
+    return refresh.gold_refresh(spark, refresh.CleanTables.read(spark, silver_dir), work_dir(spark, "gold"))
+
+
+def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging views, the two marts and their contract tests; relation sizes."""
+    return refresh.marts_build(spark, RawTables(spark, data_dir), work_dir(spark, "marts")).relations
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily run; training only when every contract passes."""
+    run = refresh.daily_refresh(
+        spark, RawTables(spark, data_dir), work_dir(spark, "daily"), work_dir(spark, "propensity-model")
+    )
+    return run.tables
+
+
+def coverage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports coverage as header CSV and returns the rows read back."""
+    path = work_dir(spark, "coverage-csv")
+    layers.write_csv(Layers(spark, data_dir).coverage(), path)
+    return layers.read_csv(spark, path, layers.COVERAGE_SCHEMA)

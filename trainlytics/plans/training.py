@@ -98,6 +98,7 @@ class TrainingRun:
     importances: DataFrame
     model: PipelineModel
     model_path: str
+    feature_rows: int
 
 
 def run(spark: SparkSession, coverage: DataFrame, model_path: str) -> TrainingRun:
@@ -106,4 +107,5 @@ def run(spark: SparkSession, coverage: DataFrame, model_path: str) -> TrainingRu
     model = fit(data)
     mdl.save_model(model, model_path)
     metrics = evaluate(spark, model, data)
-    return TrainingRun(metrics, mdl.feature_importances(spark, model), model, model_path)
+    importances = mdl.feature_importances(spark, model)
+    return TrainingRun(metrics, importances, model, model_path, data.features.count())
