@@ -16,6 +16,11 @@ from trainlytics.plans import refresh, training
 from trainlytics.session import work_dir
 from trainlytics.sources import layers
 from trainlytics.sources.raw import RawTables
+from trainlytics.streaming.coverage import CoverageMaintainer, batches_in_stored_order
+from trainlytics.streaming.daily import DailyCompletions
+from trainlytics.streaming.events import drain, event_stream, run_batches
+from trainlytics.streaming.ingest import CompletionsIngest
+from trainlytics.streaming.monitor import QualityMonitor
 
 
 class Layers:
@@ -470,3 +475,52 @@ def coverage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "coverage-csv")
     layers.write_csv(Layers(spark, data_dir).coverage(), path)
     return layers.read_csv(spark, path, layers.COVERAGE_SCHEMA)
+
+
+# ------------------------------------------------- incremental and streaming
+
+
+def _stream_root(spark: SparkSession, purpose: str) -> str:
+    return work_dir(spark, purpose)
+
+
+def completions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the event table into an append-only clean event table."""
+    ingest = CompletionsIngest(spark, _stream_root(spark, "completions-ingest"))
+    ingest.run(event_stream(spark, data_dir))
+    return ingest.clean_events()
+
+
+def coverage_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Merges the event table into stored coverage in stored-order batches."""
+    layers_ = Layers(spark, data_dir)
+    maintainer = CoverageMaintainer(spark, _stream_root(spark, "coverage-merge"), layers_.courses, layers_.employees)
+    tagged = batches_in_stored_order(layers_.raw.completions, batches)
+    for b in range(batches):
+        maintainer.apply(tagged.where(F.col("batch") == b).drop("batch"))
+    return maintainer.result()
+
+
+def streaming_skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage maintained by a streaming query over the event files."""
+    layers_ = Layers(spark, data_dir)
+    root = _stream_root(spark, "coverage-stream")
+    maintainer = CoverageMaintainer(spark, root, layers_.courses, layers_.employees)
+    drain(run_batches(event_stream(spark, data_dir), lambda b, _: maintainer.apply(b), f"{root}/_checkpoint"))
+    return maintainer.result()
+
+
+def streaming_daily_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completion day and skill, completions and learners from the stream."""
+    root = _stream_root(spark, "daily-completions")
+    daily = DailyCompletions(spark, root, Layers(spark, data_dir).courses)
+    drain(run_batches(event_stream(spark, data_dir), lambda b, _: daily.apply(b), f"{root}/_checkpoint"))
+    return daily.result()
+
+
+def streaming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of bad event rows by kind from the stream."""
+    root = _stream_root(spark, "quality-monitor")
+    monitor = QualityMonitor(spark, root)
+    drain(run_batches(event_stream(spark, data_dir), monitor.apply, f"{root}/_checkpoint"))
+    return monitor.result()

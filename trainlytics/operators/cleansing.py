@@ -124,8 +124,9 @@ def stage_courses(raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- events
 
 
-def _typed_events(blank: DataFrame) -> DataFrame:
-    """Types a blank-to-NULL event frame; keeps the sent status as raw_status."""
+def _typed_events(blank: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Types a blank-to-NULL event frame; keeps the sent status as raw_status
+    and carries the ``keep`` columns through unchanged."""
     enrolled = parse_iso_date("enrolled_date")
     completed = parse_iso_date("completed_date")
     return blank.where(~is_bad_date("enrolled_date") & ~is_bad_date("completed_date")).select(
@@ -136,10 +137,13 @@ def _typed_events(blank: DataFrame) -> DataFrame:
         completed.alias("completed_date"),
         parse_score("quiz_score").alias("quiz_score"),
         F.col("status").alias("raw_status"),
+        *keep,
     )
 
 
 def _finish_events(typed: DataFrame, keep_raw_status: bool) -> DataFrame:
+    known = set(EVENT_GRAIN) | {"completed_date", "quiz_score", "raw_status"}
+    extra = [c for c in typed.columns if c not in known]
     out = typed.select(
         *EVENT_GRAIN,
         "completed_date",
@@ -147,10 +151,38 @@ def _finish_events(typed: DataFrame, keep_raw_status: bool) -> DataFrame:
         reconcile_status("raw_status", "completed_date").alias("status"),
         days_between("enrolled_date", "completed_date").alias("days_to_complete"),
         "raw_status",
+        *extra,
     )
     return out if keep_raw_status else out.drop("raw_status")
 
 
+def typed_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw event rows with blanks as NULL, typed, invalid-date rows left out.
+
+    Keeps the sent status as ``raw_status`` and the ``keep`` columns as they
+    are; no deduplication.
+    """
+    blank = _blank_all(raw.select(*EVENT_COLUMNS[:7], *keep), EVENT_COLUMNS[:7])
+    return _typed_events(blank, tuple(keep))
+
+
+def event_survivors(typed: DataFrame) -> DataFrame:
+    """One typed row per event grain (NULLs equal), the survivor being the row
+    with the latest completion date, then the highest score, then the smallest
+    sent status, NULLs last each time. Extra columns ride along."""
+    order = (
+        nulls_last(F.unix_date("completed_date"), descending=True)
+        + nulls_last("quiz_score", descending=True)
+        + nulls_last("raw_status")
+    )
+    return keep_first(typed, EVENT_GRAIN, order)
+
+
+def finish_events(typed: DataFrame, keep_raw_status: bool = False) -> DataFrame:
+    """Reconciled status and days to complete, in the clean column order."""
+    return _finish_events(typed, keep_raw_status)
+
+
 def clean_completions(raw: DataFrame, keep_raw_status: bool = False) -> DataFrame:
     """One row per event grain, typed and reconciled.
 
@@ -160,15 +192,7 @@ def clean_completions(raw: DataFrame, keep_raw_status: bool = False) -> DataFram
     then the highest score, then the smallest sent status, NULLs last each time.
     Set ``keep_raw_status`` to also return the survivor's status as sent.
     """
-    blank = _blank_all(raw.select(*EVENT_COLUMNS[:7]), EVENT_COLUMNS[:7])
-    typed = _typed_events(blank)
-    order = (
-        nulls_last(F.unix_date("completed_date"), descending=True)
-        + nulls_last("quiz_score", descending=True)
-        + nulls_last("raw_status")
-    )
-    survivors = keep_first(typed, EVENT_GRAIN, order)
-    return _finish_events(survivors, keep_raw_status)
+    return _finish_events(event_survivors(typed_events(raw)), keep_raw_status)
 
 
 def stage_completions(raw: DataFrame, keep_raw_status: bool = False) -> DataFrame:
@@ -183,8 +207,7 @@ def stage_completions(raw: DataFrame, keep_raw_status: bool = False) -> DataFram
 
 def reconciled_status_rows(raw: DataFrame) -> DataFrame:
     """For every raw event row with valid dates, the status the clean layer uses."""
-    blank = _blank_all(raw.select(*EVENT_COLUMNS[:7]), EVENT_COLUMNS[:7])
-    typed = _typed_events(blank)
+    typed = typed_events(raw)
     status = reconcile_status("raw_status", "completed_date")
     return typed.select(
         "event_id",
