@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainlytics.operators import cleansing, coverage, features, joins, model, quality, reports, stats
+from trainlytics.operators import (
+    cleansing,
+    coverage,
+    features,
+    hierarchy,
+    joins,
+    model,
+    quality,
+    reports,
+    skill_model,
+    stats,
+)
 from trainlytics.operators.materialize import materialize
 from trainlytics.plans import refresh, training
 from trainlytics.session import work_dir
@@ -524,3 +535,19 @@ def streaming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = QualityMonitor(spark, root)
     drain(run_batches(event_stream(spark, data_dir), monitor.apply, f"{root}/_checkpoint"))
     return monitor.result()
+
+
+# ------------------------------------------------------------ hierarchy etc.
+
+
+def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: top manager, chain depth, and ok / broken / cycle status."""
+    return hierarchy.management_chain(materialize(Layers(spark, data_dir).employees))
+
+
+def per_skill_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open required-skill gaps scored by a per-skill completion model."""
+    layers_ = Layers(spark, data_dir)
+    cov_table = materialize(layers_.coverage())
+    gaps = reports.role_skill_gaps(layers_.employees, cov_table, layers_.raw.role_skills)
+    return skill_model.score_gaps(cov_table, gaps)
