@@ -43,42 +43,50 @@ def normalize_label(c: Column | str) -> Column:
     lower-cased and each character that is first or follows a space is
     upper-cased. The empty string becomes NULL.
     """
-    cleaned = F.initcap(trim_spaces(blank_to_null(c)))
+    cleaned = F.initcap(trim_spaces(c))
     return F.when(cleaned == F.lit(""), F.lit(None).cast("string")).otherwise(cleaned)
 
 
+# The patterns below never match the empty string, so blank text parses to NULL
+# without a separate blank-to-NULL step.
+
+
+def _is_blank(c: Column) -> Column:
+    return c.isNull() | (c == F.lit(""))
+
+
 def parse_iso_date(c: Column | str) -> Column:
     """ISO yyyy-MM-dd text to a date; NULL when blank or not a valid day."""
-    c = blank_to_null(c)
+    c = _col(c)
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def is_bad_date(c: Column | str) -> Column:
     """True for non-blank text that is not a valid ISO date; NULL/empty are fine."""
-    raw = blank_to_null(c)
-    return raw.isNotNull() & parse_iso_date(raw).isNull()
+    c = _col(c)
+    return ~_is_blank(c) & parse_iso_date(c).isNull()
 
 
 def parse_score(c: Column | str) -> Column:
     """Score text trimmed of spaces to a double; NULL when not a plain number."""
-    t = trim_spaces(blank_to_null(c))
+    t = trim_spaces(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def is_bad_score(c: Column | str) -> Column:
-    raw = blank_to_null(c)
-    return raw.isNotNull() & parse_score(raw).isNull()
+    c = _col(c)
+    return ~_is_blank(c) & parse_score(c).isNull()
 
 
 def parse_hours(c: Column | str) -> Column:
     """Hours text trimmed of spaces to an int when it is digits only, else NULL."""
-    t = trim_spaces(blank_to_null(c))
+    t = trim_spaces(c)
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast("int"))
 
 
 def is_bad_hours(c: Column | str) -> Column:
-    raw = blank_to_null(c)
-    return raw.isNotNull() & ~F.coalesce(trim_spaces(raw).rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
+    c = _col(c)
+    return ~_is_blank(c) & ~trim_spaces(c).rlike(WHOLE_NUMBER_PATTERN)
 
 
 def reconcile_status(status: Column | str, completed_date: Column | str) -> Column:

@@ -551,3 +551,9 @@ def per_skill_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cov_table = materialize(layers_.coverage())
     gaps = reports.role_skill_gaps(layers_.employees, cov_table, layers_.raw.role_skills)
     return skill_model.score_gaps(cov_table, gaps)
+
+
+def dimension_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee and course ids sent more than once, with conflicting copies flagged."""
+    raw = RawTables(spark, data_dir)
+    return reports.dimension_duplicate_report(raw.employees, raw.courses)

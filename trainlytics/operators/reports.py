@@ -414,3 +414,28 @@ def approx_learners_by_department(events: DataFrame, employees: DataFrame, rsd:
         )
     )
 
+
+
+def dimension_duplicate_report(raw_employees: DataFrame, raw_courses: DataFrame) -> DataFrame:
+    """Employee and course ids listed in more than one raw row.
+
+    Per id: rows received, distinct payloads (all columns compared exactly),
+    exact copies, and whether the copies conflict. Conflicting copies are the
+    rows where the clean layer's survivor rule decides what is kept.
+    """
+
+    def per_table(df: DataFrame, table: str, key: str) -> DataFrame:
+        payloads = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+        per_id = payloads.groupBy(key).agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("payloads"))
+        return per_id.where(F.col("copies") >= 2).select(
+            F.lit(table).alias("table_name"),
+            F.col(key).alias("record_id"),
+            F.col("copies").alias("rows"),
+            "payloads",
+            (F.col("copies") - F.col("payloads")).alias("exact_copies"),
+            (F.col("payloads") > 1).alias("conflicting"),
+        )
+
+    return per_table(raw_employees, "hris_employees", "employee_id").unionByName(
+        per_table(raw_courses, "course_catalog", "course_id")
+    )
