@@ -56,9 +56,13 @@ def _is_blank(c: Column) -> Column:
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """ISO yyyy-MM-dd text to a date; NULL when blank or not a valid day."""
+    """ISO yyyy-MM-dd text to a date; NULL when blank or not a valid day.
+
+    The pattern admits only the exact ISO shape; the cast then rejects days that
+    do not exist (such as 2019-02-30). A cast is much cheaper than a formatter.
+    """
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def is_bad_date(c: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators import (
+    building_blocks,
     cleansing,
     coverage,
     features,
@@ -557,3 +558,108 @@ def dimension_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee and course ids sent more than once, with conflicting copies flagged."""
     raw = RawTables(spark, data_dir)
     return reports.dimension_duplicate_report(raw.employees, raw.courses)
+
+
+# --------------------------------------------------------- building blocks
+
+
+def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event extract read with its declared schema (columns bound by name)."""
+    return RawTables(spark, data_dir).completions
+
+
+def scan_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extracts published as named views; events read back by name."""
+    raw = RawTables(spark, data_dir)
+    for name, df in {
+        "raw_hris_employees": raw.employees,
+        "raw_course_catalog": raw.courses,
+        "raw_lms_completions": raw.completions,
+    }.items():
+        layers.publish_view(df, name)
+    return spark.table("raw_lms_completions")
+
+
+def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events stored as a Parquet layer (replacing it) and read back."""
+    root = work_dir(spark, "layer")
+    layers.write_layer(Layers(spark, data_dir).completions, root, "completions")
+    return layers.read_layer(spark, root, "completions")
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean employees exported as header CSV part files and read back."""
+    path = work_dir(spark, "employees-csv")
+    layers.write_csv(Layers(spark, data_dir).employees, path)
+    return layers.read_csv(spark, path, layers.EMPLOYEES_SCHEMA)
+
+
+def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging events published as a named view and read back by name."""
+    layers.publish_view(Layers(spark, data_dir).stg_completions, "stg_completions")
+    return spark.table("stg_completions")
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage mart stored as a named table, rebuilt in full, read by name."""
+    path = work_dir(spark, "mart-table")
+    layers.publish_table(Layers(spark, data_dir).coverage_mart(), "fct_employee_skill_coverage", path)
+    return spark.table("fct_employee_skill_coverage")
+
+
+def normalize_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw department text with its canonical spelling."""
+    return building_blocks.normalized_departments(RawTables(spark, data_dir).employees)
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw event row, the date texts and the dates they parse to."""
+    return building_blocks.parsed_dates(RawTables(spark, data_dir).completions)
+
+
+def parse_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw event row, the score text and the score it parses to."""
+    return building_blocks.parsed_scores(RawTables(spark, data_dir).completions)
+
+
+def parse_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw course listing, the hours text and the whole hours it parses to."""
+    return building_blocks.parsed_hours(RawTables(spark, data_dir).courses)
+
+
+def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw event row, the learner and status texts with blanks turned NULL."""
+    return building_blocks.blanked_event_fields(RawTables(spark, data_dir).completions)
+
+
+def days_to_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clean event, the calendar days from enrolment to completion."""
+    return Layers(spark, data_dir).completions.select(
+        "event_id", "employee_id", "course_id", "enrolled_date", "completed_date", "days_to_complete"
+    )
+
+
+def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surviving listing per course id, with how many listings it had."""
+    return building_blocks.course_survivors(RawTables(spark, data_dir).courses)
+
+
+def dedup_event_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surviving row per event grain, with how many valid rows shared it."""
+    return building_blocks.event_grain_survivors(RawTables(spark, data_dir).completions)
+
+
+def dedup_exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw event row with the number of identical copies received."""
+    return building_blocks.exact_rows(RawTables(spark, data_dir).completions)
+
+
+def join_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events with the skill of their course (NULL for unknown courses)."""
+    layers_ = Layers(spark, data_dir)
+    return joins.with_courses(layers_.completions, layers_.courses)
+
+
+def refresh_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end refresh; the same job as the daily run."""
+    return daily_refresh(spark, data_dir)

@@ -101,14 +101,15 @@ def typed_courses(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_courses(raw: DataFrame) -> DataFrame:
+def clean_courses(raw: DataFrame, extra=()) -> DataFrame:
     """One row per course id; the survivor is smallest in (title, skill, hours).
 
     Titles and skills are kept as sent, so case or spacing variants of a skill
-    stay distinct; hours that are not a whole number become NULL.
+    stay distinct; hours that are not a whole number become NULL. ``extra``
+    aggregates are computed in the same pass and appended.
     """
     typed = typed_courses(raw)
-    return keep_first(typed, ["course_id"], ascending_nulls_last(COURSE_COLUMNS[1:])).select(*COURSE_COLUMNS)
+    return keep_first(typed, ["course_id"], ascending_nulls_last(COURSE_COLUMNS[1:]), extra)
 
 
 def stage_courses(raw: DataFrame) -> DataFrame:
@@ -166,16 +167,17 @@ def typed_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return _typed_events(blank, tuple(keep))
 
 
-def event_survivors(typed: DataFrame) -> DataFrame:
+def event_survivors(typed: DataFrame, extra=()) -> DataFrame:
     """One typed row per event grain (NULLs equal), the survivor being the row
     with the latest completion date, then the highest score, then the smallest
-    sent status, NULLs last each time. Extra columns ride along."""
+    sent status, NULLs last each time. Extra columns ride along; ``extra``
+    aggregates are computed in the same pass."""
     order = (
         nulls_last(F.unix_date("completed_date"), descending=True)
         + nulls_last("quiz_score", descending=True)
         + nulls_last("raw_status")
     )
-    return keep_first(typed, EVENT_GRAIN, order)
+    return keep_first(typed, EVENT_GRAIN, order, extra)
 
 
 def finish_events(typed: DataFrame, keep_raw_status: bool = False) -> DataFrame:

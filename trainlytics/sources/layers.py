@@ -26,6 +26,16 @@ COVERAGE_SCHEMA = T.StructType(
     ]
 )
 
+EMPLOYEES_SCHEMA = T.StructType(
+    [
+        T.StructField("employee_id", T.StringType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("role_title", T.StringType()),
+        T.StructField("hire_date", T.DateType()),
+        T.StructField("manager_id", T.StringType()),
+    ]
+)
+
 DEPARTMENT_EVENTS_SCHEMA = T.StructType(
     [
         T.StructField("department", T.StringType()),

@@ -46,7 +46,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads one raw extract stored as Parquet under ``data_dir``.
 
     The declared schema binds Parquet columns by name; columns not in the schema
-    are never read.
+    are never read. Partitions follow the files' stored row order.
     """
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
@@ -92,3 +92,4 @@ class RawTables:
     @property
     def role_skills(self) -> DataFrame:
         return read_raw(self.spark, self.data_dir, ROLE_SKILLS)
+
