@@ -61,12 +61,56 @@ def normalize_rows(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _raw(v):
+    """Comparable form without rounding."""
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_raw(x) for x in v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    return v
+
+
+def _rounded(rows: Counter) -> Counter:
+    out: Counter = Counter()
+    for row, n in rows.items():
+        out[tuple(_norm(v) for v in row)] += n
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_within_tolerance(missing: Counter, extra: Counter) -> bool:
+    """Rows left over after exact matching pair up when their doubles differ only
+    in the last bits (a mean on a rounding boundary can land either side)."""
+    pool = list(extra.elements())
+    for row in missing.elements():
+        match = next((i for i, cand in enumerate(pool) if _close(row, cand)), None)
+        if match is None:
+            return False
+        pool.pop(match)
+    return not pool
+
+
 def assert_same_rows(spark_df, duck_rows, columns=None):
     """Multiset equality of a Spark result and DuckDB rows, doubles at 6 d.p."""
     if columns is not None:
         assert spark_df.columns == list(columns), spark_df.columns
-    got = normalize_rows(spark_df.collect())
-    want = normalize_rows(duck_rows)
+    got = Counter(tuple(_raw(v) for v in row) for row in spark_df.collect())
+    want = Counter(tuple(_raw(v) for v in row) for row in duck_rows)
+    got_n, want_n = _rounded(got), _rounded(want)
+    if got_n != want_n and _pair_within_tolerance(want - got, got - want):
+        return
+    got, want = got_n, want_n
     if got != want:
         missing = list((want - got).items())[:5]
         extra = list((got - want).items())[:5]

@@ -68,3 +68,16 @@ def test_stratified_split_sizes_and_repeatability(spark):
     for lab in (0, 1):
         got = sum(1 for (e, l) in rows if l == lab and a[e] == "test")
         assert got == want[lab]
+
+
+def test_approx_medians_rank_within_one_percent(skewed):
+    from trainlytics.operators.stats import approx_medians
+
+    df, values = skewed
+    ordered = sorted(v for v in values if v is not None)
+    n = len(ordered)
+    row = approx_medians(df, ["x"]).collect()[0]
+    assert row["column_name"] == "x" and row["n"] == n
+    below = sum(1 for v in ordered if v < row["median"])
+    at_or_below = sum(1 for v in ordered if v <= row["median"])
+    assert below - 0.01 * n <= n / 2 <= at_or_below + 0.01 * n
