@@ -23,3 +23,11 @@ def test_approx_learners_within_five_percent(spark):
         want_learners, want_events = exact[dept]
         assert events == want_events
         assert abs(learners - want_learners) <= 0.05 * want_learners, (dept, learners, want_learners)
+
+
+def test_event_grain_unique_after_cleaning_but_not_in_staging(spark):
+    from trainlytics.operators import reports
+
+    path = data_dir("odd")
+    assert reports.event_key_duplicates(jobs.clean_completions(spark, path)).count() == 0
+    assert jobs.event_key_uniqueness_check(spark, path).count() > 0
