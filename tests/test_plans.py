@@ -83,3 +83,20 @@ def test_daily_refresh_trains_when_contracts_pass(spark, tmp_path):
     counts = {r["table"]: r["rows"] for r in run.tables.collect()}
     assert counts["employee_features"] > 0
     assert os.path.isdir(str(tmp_path / "model"))
+
+
+def test_writers_refuse_to_replace_unrelated_folders(spark, tmp_path):
+    import pytest
+
+    foreign = tmp_path / "notes"
+    foreign.mkdir()
+    (foreign / "keep.txt").write_text("not a dataset")  # made up for the test
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(FileExistsError):
+        layers.write_layer(df, str(tmp_path), "notes")
+    with pytest.raises(FileExistsError):
+        layers.write_csv(df, str(foreign))
+    assert (foreign / "keep.txt").read_text() == "not a dataset"
+    layers.write_layer(df, str(tmp_path), "fresh")
+    layers.write_layer(df, str(tmp_path), "fresh")
+    assert layers.read_layer(spark, str(tmp_path), "fresh").count() == 1

@@ -119,7 +119,11 @@ def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Writes forest and encoders to ``path``, replacing an earlier model."""
+    """Writes forest and encoders to ``path``, replacing an earlier saved model
+    (and nothing else: any other existing folder is refused)."""
+    from trainlytics.sources.layers import ensure_replaceable
+
+    ensure_replaceable(SparkSession.getActiveSession(), path, markers=("metadata", "stages"))
     model.write().overwrite().save(path)
 
 

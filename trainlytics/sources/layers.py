@@ -50,9 +50,47 @@ def layer_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def ensure_replaceable(
+    spark: SparkSession,
+    path: str,
+    markers: tuple[str, ...] = ("_SUCCESS",),
+    partition_column: str | None = None,
+) -> None:
+    """Refuses to replace anything but an earlier output of these writers.
+
+    A write in overwrite mode deletes what is at ``path``. That is only allowed
+    when the path is missing, empty, holds a dataset Spark wrote (it carries one
+    of ``markers``), or, for a table partitioned by ``partition_column``, holds
+    only that column's partition folders, so a wrong argument can never wipe
+    unrelated files.
+    """
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        if fs.exists(hpath):
+            raise FileExistsError(f"{path} is a file, not a dataset written by this library")
+        return
+    if len(fs.listStatus(hpath)) == 0:
+        return
+    jvm = spark.sparkContext._jvm
+    if any(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, m)) for m in markers):
+        return
+    if partition_column is not None:
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        if all(n.startswith((f"{partition_column}=", "_", ".")) for n in names):
+            return
+    raise FileExistsError(f"refusing to replace {path}: it is not a dataset written by this library")
+
+
 def write_layer(df: DataFrame, root: str, name: str) -> str:
     """Replaces the Parquet dataset ``root/name`` with ``df``; returns its path."""
     path = layer_path(root, name)
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -75,6 +113,7 @@ def _csv_options() -> dict[str, str]:
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Exports ``df`` as header CSV part files under ``path`` (no index column)."""
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_csv_options()).csv(path)
     return path
 
@@ -98,5 +137,6 @@ def publish_view(df: DataFrame, name: str) -> str:
 
 def publish_table(df: DataFrame, name: str, path: str) -> str:
     """Stores ``df`` as the named table ``name`` at ``path``, rebuilt in full."""
+    ensure_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return name

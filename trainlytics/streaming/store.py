@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators.materialize import materialize
+from trainlytics.sources.layers import ensure_replaceable
 
 DEFAULT_BUCKETS = 64
 
@@ -56,6 +57,7 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list, l
 
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replaces exactly the partitions present in ``df``."""
+    ensure_replaceable(df.sparkSession, path, partition_column=column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
