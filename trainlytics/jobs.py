@@ -663,3 +663,9 @@ def join_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end refresh; the same job as the daily run."""
     return daily_refresh(spark, data_dir)
+
+
+def department_learner_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department and month, mergeable learner sketches for dashboards."""
+    layers_ = Layers(spark, data_dir)
+    return reports.department_learner_sketches(layers_.completions, layers_.employees)

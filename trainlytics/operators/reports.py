@@ -439,3 +439,37 @@ def dimension_duplicate_report(raw_employees: DataFrame, raw_courses: DataFrame)
     return per_table(raw_employees, "hris_employees", "employee_id").unionByName(
         per_table(raw_courses, "course_catalog", "course_id")
     )
+
+
+SKETCH_LG_K = 12
+
+
+def department_learner_sketches(events: DataFrame, employees: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Per department and enrolment month, a mergeable distinct-learner sketch.
+
+    Each row holds a HyperLogLog sketch of the month's learners and its estimate.
+    Dashboards union the sketches of any range of months (see
+    :func:`learners_over_months`) without rescanning events. Events are reduced to
+    (learner, month) before the employee join, so hot learners are combined
+    map-side.
+    """
+    per_learner_month = (
+        events.where(F.col("employee_id").isNotNull() & F.col("enrolled_date").isNotNull())
+        .groupBy("employee_id", F.trunc("enrolled_date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    people = employees.select("employee_id", "department")
+    return (
+        per_learner_month.join(people, "employee_id", "left")
+        .groupBy("department", "month")
+        .agg(F.hll_sketch_agg("employee_id", lg_k).alias("sketch"), F.sum("events").alias("events"))
+        .select("department", "month", F.hll_sketch_estimate("sketch").alias("learners"), "events", "sketch")
+    )
+
+
+def learners_over_months(sketches: DataFrame) -> DataFrame:
+    """Distinct-learner estimates per department over all months given, by
+    merging the stored monthly sketches."""
+    return sketches.groupBy("department").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("learners"), F.sum("events").alias("events")
+    )
