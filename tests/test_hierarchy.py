@@ -27,6 +27,7 @@ def brute_force(rows):
 
 
 def test_chain_kinds(spark):
+    # Made-up hierarchy for this test.
     rows = [
         ("CEO", None), ("VP", "CEO"), ("M1", "VP"), ("S1", "M1"),  # ok chain
         ("SELF", "SELF"), ("U1", "SELF"),  # self-managed top

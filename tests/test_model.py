@@ -37,6 +37,7 @@ def test_model_roundtrip_identical(spark):
 
 
 def _toy(spark, label_rule):
+    # Made-up employees for this test; the label follows ``label_rule``.
     rows = []
     for i in range(400):
         dept = ["A", "B", "C"][i % 3]

@@ -16,6 +16,7 @@ from trainlytics.sources.raw import RawTables
 
 
 def test_csv_round_trip_keeps_text(spark, tmp_path):
+    # Made-up coverage rows with awkward text for this test.
     rows = [
         ("E1", "\tengineering", "  padded role  ", "stream_processing", 1, 72.3, 4, 2),
         ("E2", "Opérations", 'Lead, "Special" Projects', None, 0, None, None, 1),

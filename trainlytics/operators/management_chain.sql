@@ -14,7 +14,7 @@ last_step AS (
     SELECT start_id, arg_max(cur, depth) AS cur, max(depth) AS depth, arg_max(path, depth) AS path
     FROM walk GROUP BY start_id
 ),
-judged AS (
+classified AS (
     SELECT l.start_id, l.cur, l.depth,
            CASE WHEN p.manager_id IS NULL OR p.manager_id = p.employee_id THEN 'ok'
                 WHEN p.manager_id NOT IN (SELECT employee_id FROM people) THEN 'broken'
@@ -25,4 +25,4 @@ SELECT start_id AS employee_id,
        CASE WHEN status = 'cycle' THEN NULL ELSE cur END AS top_manager_id,
        CAST(CASE WHEN status = 'cycle' THEN NULL ELSE depth END AS INTEGER) AS depth,
        status
-FROM judged
+FROM classified
