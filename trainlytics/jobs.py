@@ -669,3 +669,9 @@ def department_learner_sketches(spark: SparkSession, data_dir: str) -> DataFrame
     """Per department and month, mergeable learner sketches for dashboards."""
     layers_ = Layers(spark, data_dir)
     return reports.department_learner_sketches(layers_.completions, layers_.employees)
+
+
+def required_skill_completion_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role and required skill: holders, starters, completers, share."""
+    layers_ = Layers(spark, data_dir)
+    return reports.required_skill_completion_by_role(layers_.employees, layers_.coverage(), layers_.raw.role_skills)

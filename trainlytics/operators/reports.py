@@ -473,3 +473,32 @@ def learners_over_months(sketches: DataFrame) -> DataFrame:
     return sketches.groupBy("department").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("learners"), F.sum("events").alias("events")
     )
+
+
+def required_skill_completion_by_role(employees: DataFrame, coverage: DataFrame, role_skills: DataFrame) -> DataFrame:
+    """Per role and each skill it requires: holders, holders who started it,
+    holders who completed it, and the completed share.
+
+    Roles listed with required skills but held by nobody appear with zero
+    holders. Role requirements are broadcast after a size check; the per-role
+    counts aggregate partially, so a role held by many employees is no hot spot.
+    """
+    needed = broadcast_if_small(required_skills(role_skills))
+    people = employees.where(F.col("employee_id").isNotNull()).select("employee_id", "role_title")
+    progress = coverage.where(F.col("employee_id").isNotNull() & F.col("skill").isNotNull()).groupBy(
+        "employee_id", "skill"
+    ).agg(F.max("skill_completed").alias("done"))
+    per_holder = people.join(needed, "role_title", "inner").join(progress, ["employee_id", "skill"], "left")
+    counts = per_holder.groupBy("role_title", "skill").agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.count_if(F.col("done").isNotNull()).alias("started"),
+        F.count_if(F.col("done") == 1).alias("completed"),
+    )
+    return needed.join(counts, ["role_title", "skill"], "left").select(
+        "role_title",
+        "skill",
+        F.coalesce(F.col("holders"), F.lit(0)).cast("bigint").alias("holders"),
+        F.coalesce(F.col("started"), F.lit(0)).cast("bigint").alias("started"),
+        F.coalesce(F.col("completed"), F.lit(0)).cast("bigint").alias("completed"),
+        _ratio("completed", "holders").alias("completed_share"),
+    )
