@@ -101,3 +101,17 @@ def test_writers_refuse_to_replace_unrelated_folders(spark, tmp_path):
     layers.write_layer(df, str(tmp_path), "fresh")
     layers.write_layer(df, str(tmp_path), "fresh")
     assert layers.read_layer(spark, str(tmp_path), "fresh").count() == 1
+
+
+def test_both_paths_agree_without_repeats(spark, tmp_path):
+    from trainlytics import jobs
+
+    folder = _contract_clean_copy(spark, data_dir("odd"), str(tmp_path / "raw"))
+    raw = RawTables(spark, folder)
+    # One row per event id: no redeliveries and no superseded notices remain.
+    events = raw.completions.dropDuplicates(["event_id"])
+    events.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "lms_completions_once.parquet"))
+    once = spark.read.parquet(os.path.join(folder, "lms_completions_once.parquet"))
+    once.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "lms_completions.parquet"))
+    assert_same_rows(jobs.skill_coverage(spark, folder), jobs.skill_coverage_mart(spark, folder).collect())
+    assert jobs.path_parity_report(spark, folder).count() == 0
