@@ -1,7 +1,8 @@
 """Streaming ingest of raw events into an append-only clean event table.
 
 Exact redeliveries (rows equal in all eight raw columns) are dropped by
-Spark's streaming deduplication, whose state lives in the query checkpoint:
+Spark's streaming deduplication on a compact row identity (event id, emission
+time and a hash of the whole row), whose state lives in the query checkpoint:
 a copy is recognised however late it arrives, and no watermark ever discards a
 late row. Each surviving row is typed and reconciled like the staging view; rows
 with an invalid date go to the quarantine table with a reason.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators import cleansing
-from trainlytics.sources.raw import EVENT_COLUMNS
+from trainlytics.streaming.daily import IDENTITY, row_identity
 from trainlytics.streaming.events import drain, run_batches
 from trainlytics.streaming.store import exists, write_partitions
 
@@ -49,7 +50,9 @@ class CompletionsIngest:
         write_partitions(bad, self.quarantine_path, "batch_id")
 
     def start(self, stream: DataFrame, available_now: bool = True):
-        deduplicated = stream.dropDuplicates(EVENT_COLUMNS)
+        # The state keeps one compact key per distinct row: event id, emission
+        # time and a hash of all eight columns, not the whole row.
+        deduplicated = row_identity(stream).dropDuplicates(IDENTITY).drop("row_hash")
         return run_batches(deduplicated, self.handle, self.checkpoint, available_now=available_now)
 
     def run(self, stream: DataFrame) -> None:
