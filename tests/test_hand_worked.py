@@ -118,3 +118,32 @@ def test_role_gaps_and_chain(spark, folder):
         jobs.management_chain(spark, folder),
         [("A1", "A1", 0, "ok"), ("A2", "A1", 1, "ok"), ("A3", "A1", 1, "ok"), ("A4", "A4", 0, "ok")],
     )
+
+
+@pytest.fixture(scope="module")
+def csv_folder(tmp_path_factory):
+    """The same case as header CSV exports without emission times, with the
+    event columns in another order."""
+    import csv
+
+    root = tmp_path_factory.mktemp("hand_csv")
+
+    def write(name, header, rows):
+        with open(root / f"{name}.csv", "w", newline="", encoding="utf-8") as fh:
+            out = csv.writer(fh)
+            out.writerow(header)
+            out.writerows(rows)
+
+    write("hris_employees", ["employee_id", "department", "role_title", "hire_date", "manager_id"], EMPLOYEES)
+    write("course_catalog", ["course_id", "course_title", "target_skill", "estimated_hours"], COURSES)
+    order = [6, 0, 1, 2, 3, 4, 5]
+    names = ["event_id", "employee_id", "course_id", "enrolled_date", "completed_date", "quiz_score", "status"]
+    write("lms_completions", [names[i] for i in order], [[r[i] for i in order] for r in EVENTS])
+    write("role_skills", ["role_title", "skill", "priority"], [("Analyst", "sql", "required"), ("Rep", "sql", "required")])
+    return str(root)
+
+
+def test_csv_extracts_give_the_same_coverage(spark, csv_folder):
+    assert_same_rows(jobs.skill_coverage(spark, csv_folder), COVERAGE)
+    raw = jobs.scan_parquet(spark, csv_folder)
+    assert raw.columns[-1] == "event_ts" and raw.where("event_ts IS NOT NULL").count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EMPLOYEES = "hris_employees"
@@ -42,25 +43,50 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
+# Columns an extract may lack: header CSV exports of the event table carry no
+# emission time; it then reads as NULL.
+OPTIONAL_COLUMNS = {COMPLETIONS: ("event_ts",)}
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one raw extract stored as Parquet under ``data_dir``.
+    """Reads one raw extract under ``data_dir``: ``<name>.parquet``, or else a
+    header CSV export ``<name>.csv``.
 
-    The declared schema binds Parquet columns by name; columns not in the schema
-    are never read. Partitions follow the files' stored row order.
+    The declared schema binds columns by name; columns not in the schema are
+    never read. Partitions follow the files' stored row order.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    parquet = table_path(data_dir, name)
+    if not _path_exists(spark, parquet):
+        csv = table_path(data_dir, name, "csv")
+        if _path_exists(spark, csv):
+            return read_raw_csv(spark, csv, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(parquet)
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Reads one raw extract exported as header CSV.
+    """Reads one raw extract exported as header CSV, binding columns by name.
 
-    Empty fields (quoted or not) read as NULL; spaces around values are kept,
-    because the cleaning rules need them. ``enforceSchema=False`` checks the
-    header names against the declared schema, so a reordered header fails
-    instead of silently shifting columns.
+    The header line is read first and the declared types are laid out in its
+    order, so a reordered export still lands in the right columns; a missing
+    required column is an error. Empty fields (quoted or not) read as NULL;
+    spaces around values are kept, because the cleaning rules need them.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
+    declared = RAW_SCHEMAS[name]
+    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    optional = OPTIONAL_COLUMNS.get(name, ())
+    missing = [f.name for f in declared.fields if f.name not in header and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path}: header lacks columns {missing}")
+    by_name = {f.name: f for f in declared.fields}
+    layout = T.StructType([by_name.get(c, T.StructField(c, T.StringType(), True)) for c in header])
+    df = (
+        spark.read.schema(layout)
         .option("header", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
@@ -68,6 +94,9 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return df.select(
+        *[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields]
+    )
 
 
 class RawTables:
