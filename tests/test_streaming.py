@@ -67,7 +67,7 @@ def test_stream_ingest_equals_staging(spark, arrivals, tmp_path):
 def test_stream_coverage_with_restart_and_replay(spark, arrivals, tmp_path):
     raw = RawTables(spark, data_dir("odd"))
     courses, employees = cleansing.clean_courses(raw.courses), cleansing.clean_employees(raw.employees)
-    maintainer = CoverageMaintainer(spark, str(tmp_path / "cov"), courses, employees, buckets=8)
+    maintainer = CoverageMaintainer(spark, str(tmp_path / "cov"), courses, employees)
     batches = []
 
     def handle(batch, batch_id):
@@ -87,7 +87,7 @@ def test_stream_coverage_with_restart_and_replay(spark, arrivals, tmp_path):
 def test_stream_daily_and_monitor(spark, arrivals, tmp_path):
     raw = RawTables(spark, data_dir("odd"))
     daily = DailyCompletions(spark, str(tmp_path / "daily"), cleansing.clean_courses(raw.courses))
-    monitor = QualityMonitor(spark, str(tmp_path / "monitor"), buckets=8)
+    monitor = QualityMonitor(spark, str(tmp_path / "monitor"))
 
     def handle(batch, batch_id):
         daily.apply(batch)

@@ -47,7 +47,8 @@ def as_decimal(c: str) -> Column:
     return F.col(c).try_cast("decimal(38,6)")
 
 
-def _measures() -> list[Column]:
+def skill_measures() -> list[Column]:
+    """The four coverage measures over event rows."""
     return [
         F.max(F.when(is_completed(), F.lit(1)).otherwise(F.lit(0))).alias("skill_completed"),
         F.max("quiz_score").alias("best_quiz_score"),
@@ -56,7 +57,8 @@ def _measures() -> list[Column]:
     ]
 
 
-def _merge_measures() -> list[Column]:
+def merge_measures() -> list[Column]:
+    """The four measures combined from partial coverage rows (of disjoint events)."""
     return [
         F.max("skill_completed").alias("skill_completed"),
         F.max("best_quiz_score").alias("best_quiz_score"),
@@ -73,11 +75,11 @@ def rollup_coverage(events: DataFrame, courses: DataFrame, employees: DataFrame,
     row yields its own joined rows, and identical (department, role) copies add
     their attempts, as a row-level join would.
     """
-    per_skill = with_courses(events, courses).groupBy("employee_id", "skill").agg(*_measures())
+    per_skill = with_courses(events, courses).groupBy("employee_id", "skill").agg(*skill_measures())
     people = employees.select("employee_id", "department", "role_title")
     joined = per_skill.join(people, "employee_id", "left")
     if not unique_employees:
-        joined = joined.groupBy(*COVERAGE_KEYS).agg(*_merge_measures())
+        joined = joined.groupBy(*COVERAGE_KEYS).agg(*merge_measures())
     return joined.select(*COVERAGE_COLUMNS)
 
 
@@ -97,7 +99,7 @@ def skill_coverage_mart(staged_events: DataFrame, staged_courses: DataFrame, sta
 
 def skill_coverage_from_enriched(enriched: DataFrame) -> DataFrame:
     """Coverage straight from event rows that already carry skill and learner."""
-    return enriched.groupBy(*COVERAGE_KEYS).agg(*_measures()).select(*COVERAGE_COLUMNS)
+    return enriched.groupBy(*COVERAGE_KEYS).agg(*skill_measures()).select(*COVERAGE_COLUMNS)
 
 
 def department_summary_events(events: DataFrame, employees: DataFrame) -> DataFrame:

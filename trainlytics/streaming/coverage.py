@@ -1,16 +1,20 @@
 """Employee-skill coverage kept current batch by batch.
 
-Two stored tables, both partitioned by a hash bucket of employee_id:
-
-* the clean event store: one survivor per event grain, exactly as the clean
-  layer defines it (the survivor is a minimum, so merging a batch into a bucket
-  and replaying it again give the same rows);
-* the coverage table: for every bucket a batch touches, coverage is recomputed
-  from that bucket's events and the bucket is overwritten.
-
-After any sequence of batches, whatever their boundaries, the coverage table
-equals coverage computed once over all events. Work per batch is proportional
-to the buckets it touches, not to the whole history.
+Every row of one event grain (event id, learner, course, enrolment date) has
+the same enrolment date, so the maintained tables are partitioned by enrolment
+month and a batch only rewrites the months its events belong to, however long
+the history:
+
+* the clean event store: one survivor per grain, exactly as the clean layer
+  defines it (the survivor is a minimum, so merging a batch into a month and
+  replaying it give the same rows);
+* partial coverage: per (month, learner, skill) the four coverage measures of
+  that month's surviving events, recomputed for each touched month.
+
+The measures merge exactly across months (completed and best score by maximum,
+fastest by minimum, attempts by sum), so coverage is a grouped merge of the
+partials joined to the employee table. After any sequence of batches, whatever
+their boundaries, it equals coverage computed once over all events.
 """
 
 from __future__ import annotations
@@ -21,49 +25,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators import cleansing
-from trainlytics.operators.coverage import COVERAGE_COLUMNS, skill_coverage
+from trainlytics.operators.coverage import COVERAGE_COLUMNS, merge_measures, skill_measures
+from trainlytics.operators.joins import with_courses
 from trainlytics.operators.materialize import materialize
 from trainlytics.sources.layers import COVERAGE_SCHEMA
-from trainlytics.streaming.store import DEFAULT_BUCKETS, bucket_of, exists, merge_partitions, write_partitions
+from trainlytics.streaming.store import exists, merge_partitions, write_partitions
+
+MONTH = "enrol_month"
 
 
 class CoverageMaintainer:
-    """Merges raw event batches into a stored coverage table under ``root``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        courses: DataFrame,
-        employees: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    """Merges raw event batches into stored partial coverage under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, courses: DataFrame, employees: DataFrame):
         self.spark = spark
         self.events_path = os.path.join(root, "clean_events")
-        self.coverage_path = os.path.join(root, "coverage")
-        self.buckets = buckets
+        self.partials_path = os.path.join(root, "partial_coverage")
         # Dimensions are read by every batch; store them once.
         self.courses = materialize(courses)
         self.employees = materialize(employees)
 
-    def _bucket(self) -> F.Column:
-        return bucket_of("employee_id", buckets=self.buckets)
-
     def apply(self, raw_batch: DataFrame) -> None:
         """Merges one batch of raw event rows (any subset, in any order)."""
-        typed = cleansing.typed_events(raw_batch).withColumn("bucket", self._bucket())
-        merged = merge_partitions(
-            self.spark, self.events_path, typed, "bucket", combine=cleansing.event_survivors
-        )
-        events = cleansing.finish_events(merged)
-        refreshed = skill_coverage(events, self.courses, self.employees).withColumn("bucket", self._bucket())
-        write_partitions(refreshed, self.coverage_path, "bucket")
+        typed = cleansing.typed_events(raw_batch).withColumn(MONTH, F.trunc("enrolled_date", "month"))
+        merged = merge_partitions(self.spark, self.events_path, typed, MONTH, combine=cleansing.event_survivors)
+        events = with_courses(cleansing.finish_events(merged), self.courses)
+        partials = events.groupBy(MONTH, "employee_id", "skill").agg(*skill_measures())
+        write_partitions(partials, self.partials_path, MONTH)
 
     def result(self) -> DataFrame:
-        """The stored coverage table."""
-        if not exists(self.spark, self.coverage_path):
+        """Coverage over everything merged so far."""
+        if not exists(self.spark, self.partials_path):
             return self.spark.createDataFrame([], COVERAGE_SCHEMA)
-        return self.spark.read.parquet(self.coverage_path).select(*COVERAGE_COLUMNS)
+        partials = self.spark.read.parquet(self.partials_path)
+        per_skill = partials.groupBy("employee_id", "skill").agg(*merge_measures())
+        people = self.employees.select("employee_id", "department", "role_title")
+        return per_skill.join(people, "employee_id", "left").select(*COVERAGE_COLUMNS)
 
 
 def batches_in_stored_order(raw_events: DataFrame, batches: int) -> DataFrame:

@@ -2,10 +2,12 @@
 
 Each micro-batch writes its own counts into its ``batch_id`` partition
 (overwritten on replay), and the running totals are the sum over partitions.
-Redeliveries need memory across batches: a store of row identities, bucketed
-by hash, records the batch that first delivered each row. Merging keeps the
-smallest batch id per identity, so a replayed batch sees the same first
-deliveries as the original run and counts the same redeliveries.
+Redeliveries need memory across batches: a store of row identities records the
+batch that first delivered each row. A redelivered copy carries its original's
+emission time, so the store is partitioned by emission date and a batch only
+rewrites the days its rows were emitted on, not the whole history. Merging
+keeps the smallest batch id per identity, so a replayed batch sees the same
+first deliveries as the original run and counts the same redeliveries.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trainlytics.functions.columns import blank_to_null, is_bad_date, parse_score
 from trainlytics.streaming.daily import IDENTITY, row_identity
-from trainlytics.streaming.store import DEFAULT_BUCKETS, bucket_of, exists, merge_partitions, write_partitions
+from trainlytics.streaming.store import exists, merge_partitions, write_partitions
 
 KINDS = ["null_event_id", "blank_employee", "bad_date", "bad_score", "score_out_of_range", "redelivery"]
 
@@ -36,25 +38,24 @@ def kind_flags() -> dict[str, Column]:
 
 
 class QualityMonitor:
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.identities_path = os.path.join(root, "seen_rows")
         self.counts_path = os.path.join(root, "batch_counts")
-        self.buckets = buckets
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         ident = row_identity(raw_batch)
         seen = ident.select(
             *IDENTITY,
             F.lit(batch_id).cast("bigint").alias("first_batch"),
-            bucket_of(*IDENTITY, buckets=self.buckets).alias("bucket"),
+            F.to_date("event_ts").alias("event_date"),
         )
         merged = merge_partitions(
             self.spark,
             self.identities_path,
             seen,
-            "bucket",
-            combine=lambda df: df.groupBy(*IDENTITY, "bucket").agg(F.min("first_batch").alias("first_batch")),
+            "event_date",
+            combine=lambda df: df.groupBy(*IDENTITY, "event_date").agg(F.min("first_batch").alias("first_batch")),
         )
         first_seen = merged.where(F.col("first_batch") == batch_id).count()
         flags = kind_flags()

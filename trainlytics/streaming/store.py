@@ -1,6 +1,7 @@
 """Partitioned Parquet tables maintained batch by batch.
 
-A maintained table is partitioned by a small integer or date column. A new
+A maintained table is partitioned by a date column that every related row
+shares (an enrolment month, a completion month, an emission date). A new
 batch only rewrites the partitions it touches: the affected partitions are
 read, combined with the batch, computed once into the checkpoint folder (which
 cuts the dependency on the files about to be replaced), and written back with
@@ -14,20 +15,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators.materialize import materialize
 from trainlytics.sources.layers import ensure_replaceable
 
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(*cols: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A stable bucket number in [0, buckets) from the hash of ``cols``."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
