@@ -1,11 +1,12 @@
 """Partitioned Parquet tables maintained batch by batch.
 
 A maintained table is partitioned by a date column that every related row
-shares (an enrolment month, a completion month, an emission date). A new
-batch only rewrites the partitions it touches: the affected partitions are
-read, combined with the batch, computed once into the checkpoint folder (which
-cuts the dependency on the files about to be replaced), and written back with
-dynamic partition overwrite. Because every combine step used here is
+shares (an enrolment month, a completion month, an emission date). A new batch
+only rewrites the partitions it touches: their stored rows are read, combined
+with the batch, and written back with dynamic partition overwrite in the same
+job. Spark writes the new files to a staging folder and swaps the touched
+partitions only when the job commits, so the old files stay readable for every
+task, including retried ones. Because every combine step used here is
 idempotent (a minimum, a distinct, or a recomputation), replaying a batch after
 a failure leaves the table unchanged.
 """
@@ -18,7 +19,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainlytics.operators.materialize import materialize
 from trainlytics.sources.layers import ensure_replaceable
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -70,13 +70,13 @@ def merge_partitions(
 
     ``combine`` receives the stored rows of the touched partitions plus the
     batch and returns their new content (it must keep ``column``). Returns that
-    content, materialised, for follow-up steps on the same partitions.
+    content, read back from the table, for follow-up steps on the same
+    partitions.
     """
     values = affected_values(batch, column)
     if not values:
         return batch
     old = read_partitions(spark, path, column, values, batch)
-    merged = materialize(combine(old.unionByName(batch)))
-    write_partitions(merged, path, column)
-    return merged
+    write_partitions(combine(old.unionByName(batch)), path, column)
+    return read_partitions(spark, path, column, values, batch)
 
