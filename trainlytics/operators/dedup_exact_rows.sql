@@ -1,4 +1,4 @@
-SELECT event_id, employee_id, course_id, enrolled_date, completed_date, quiz_score, status, event_ts,
-       CAST(count(*) AS BIGINT) AS copies
+SELECT event_id, employee_id, course_id, enrolled_date, completed_date, quiz_score, status,
+       event_ts AT TIME ZONE 'UTC' AS event_ts, CAST(count(*) AS BIGINT) AS copies
 FROM lms_completions
 GROUP BY ALL
