@@ -79,3 +79,43 @@ def test_coverage_does_not_depend_on_partitioning(spark):
     base = coverage.skill_coverage(cleansing.clean_completions(raw.completions), courses, employees).collect()
     shuffled = cleansing.clean_completions(raw.completions.repartition(13, "event_ts").sortWithinPartitions(F.rand(5)))
     assert_same_rows(coverage.skill_coverage(shuffled, courses.repartition(3), employees.repartition(5)), base)
+
+
+def test_hot_learner_and_hot_course(spark, tmp_path):
+    """A third of all events from one learner on one course: the result is exact
+    and the deduplication aggregates partially before its shuffle."""
+    import datetime as dt
+    from collections import Counter
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up extracts for this test.
+    people = [(f"P{i}", "ops", "Clerk", "2020-01-01", "") for i in range(30)]
+    courses = [("K1", "Hot", "safety", "1"), ("K2", "Cold", "sql", "2")]
+    events = []
+    for i in range(900):
+        who = "P0" if i % 3 == 0 else f"P{i % 30}"
+        course = "K1" if i % 3 == 0 else "K2"
+        events.append((f"V{i}", who, course, "2024-01-01", "2024-01-05" if i % 2 else "", "70.0", "enrolled"))
+    events += events[:300]  # redeliveries of the first third
+    root = tmp_path / "hot"
+    root.mkdir()
+    cols = ["employee_id", "department", "role_title", "hire_date", "manager_id"]
+    pq.write_table(pa.table({c: [r[i] for r in people] for i, c in enumerate(cols)}), root / "hris_employees.parquet")
+    cols = ["course_id", "course_title", "target_skill", "estimated_hours"]
+    pq.write_table(pa.table({c: [r[i] for r in courses] for i, c in enumerate(cols)}), root / "course_catalog.parquet")
+    cols = ["event_id", "employee_id", "course_id", "enrolled_date", "completed_date", "quiz_score", "status"]
+    data = {c: [r[i] for r in events] for i, c in enumerate(cols)}
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    data["event_ts"] = pa.array([base + dt.timedelta(seconds=int(r[0][1:])) for r in events], pa.timestamp("us", tz="UTC"))
+    pq.write_table(pa.table(data), root / "lms_completions.parquet")
+
+    result = jobs.skill_coverage(spark, str(root))
+    skills = {"K1": "safety", "K2": "sql"}
+    attempts = Counter((r[1], skills[r[2]]) for r in {r[0]: r for r in events}.values())
+    got = {(r["employee_id"], r["skill"]): r["attempts"] for r in result.collect()}
+    assert got == dict(attempts)
+    plan = _plan(jobs.clean_completions(spark, str(root)))
+    first_exchange = plan.index("Exchange")
+    assert "partial_min" in plan[first_exchange:], "survivor selection must aggregate before shuffling"
