@@ -241,12 +241,17 @@ def quarantine_rows(raw_employees: DataFrame, raw_courses: DataFrame, raw_events
         F.lit("bad_hours").alias("reason"),
         F.col("estimated_hours").alias("raw_value"),
     )
-    # One pass over the event table yields both date reasons.
+    return emp.unionByName(crs).unionByName(event_quarantine_rows(raw_events))
+
+
+def event_quarantine_rows(raw_events: DataFrame) -> DataFrame:
+    """Raw event rows with an invalid enrolment or completion date, with a reason;
+    a row failing both appears twice. One pass over the event table."""
     reasons = F.array(
         F.when(is_bad_date("enrolled_date"), F.struct(F.lit("bad_enrolled_date").alias("r"), F.col("enrolled_date").alias("v"))),
         F.when(is_bad_date("completed_date"), F.struct(F.lit("bad_completed_date").alias("r"), F.col("completed_date").alias("v"))),
     )
-    evt = (
+    return (
         raw_events.where(is_bad_date("enrolled_date") | is_bad_date("completed_date"))
         .select(F.col("event_id"), F.explode(reasons).alias("x"))
         .where(F.col("x").isNotNull())
@@ -257,4 +262,3 @@ def quarantine_rows(raw_employees: DataFrame, raw_courses: DataFrame, raw_events
             F.col("x.v").alias("raw_value"),
         )
     )
-    return emp.unionByName(crs).unionByName(evt)

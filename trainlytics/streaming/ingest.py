@@ -41,11 +41,7 @@ class CompletionsIngest:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         tagged = F.lit(batch_id).alias("batch_id")
         clean = cleansing.finish_events(cleansing.typed_events(batch)).select("*", tagged)
-        bad = cleansing.quarantine_rows(
-            self.spark.createDataFrame([], "employee_id string, hire_date string"),
-            self.spark.createDataFrame([], "course_id string, estimated_hours string"),
-            batch,
-        ).select("*", tagged)
+        bad = cleansing.event_quarantine_rows(batch).select("*", tagged)
         write_partitions(clean, self.clean_path, "batch_id")
         write_partitions(bad, self.quarantine_path, "batch_id")
 
