@@ -211,14 +211,15 @@ def fit_patterns(counts: np.ndarray, size: int, cells: int = 64) -> dict[tuple[i
     for k in np.argsort(-repeats, kind="stable"):
         need = repeats[k]
         while need > 0:
-            # The longest pieces left in each cell; equal cells in a pattern take from the same length.
-            lengths = []
-            for c in patterns[k]:
-                inside = np.arange(max(1, (c - 1) * step + 1), min(c * step, size) + 1)
-                open_ = [n for n in inside if left[n] > lengths.count(n)]
+            # The longest piece left in each cell, but for the smallest cell the longest that still fits.
+            lengths: list[int] = []
+            for c in patterns[k][::-1]:
+                last = len(lengths) == len(patterns[k]) - 1
+                high = size - sum(lengths) if last else c * step
+                open_ = [n for n in range(high, (c - 1) * step, -1) if left[n] > lengths.count(n)][:1]
                 if not open_:
                     break
-                lengths.append(int(open_[-1]))
+                lengths += open_
             if len(lengths) < len(patterns[k]):
                 break
             times = int(min([need, *(left[n] // lengths.count(n) for n in lengths)]))

@@ -18,7 +18,7 @@ from importlib import resources
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +59,8 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def _grams(text: Column) -> Column:
-    """All character n-grams, each once."""
+    """All character n-grams, each once; all digits count as the same."""
+    text = F.translate(text, "123456789", "000000000")
     parts = [
         F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))), lambda i, n=n: F.substring(text, i, F.lit(n)))
         for n in GRAM_SIZES
@@ -83,9 +84,8 @@ def general_labels(spark: SparkSession) -> DataFrame:
 def train(labels: DataFrame) -> PipelineModel:
     """The classifier fitted on a small table with ``url`` and ``blocked`` (0 or 1)."""
     steps = [
-        HashingTF(inputCol="grams", outputCol="counts", numFeatures=HASHED_FEATURES, binary=True),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(labelCol="blocked", regParam=0.002, maxIter=60, predictionCol="blocked_pred", probabilityCol="p"),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        LogisticRegression(labelCol="blocked", regParam=0.01, maxIter=60, predictionCol="blocked_pred", probabilityCol="p"),
     ]
     return Pipeline(stages=steps).fit(with_url_parts(labels, "url").cache())
 
