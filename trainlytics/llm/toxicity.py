@@ -294,6 +294,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
     return with_text_columns(docs, text, SCORE, start)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
+    """``docs`` without the texts that the model calls toxic."""
+    if model is None:
+        return docs
+
+    def run(batches):
+        features = text_features(model)
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            for first, x in features(batch.column(batch.schema.get_field_index(text))):
+                keep[first : first + len(x)] = model.score(x) < LIKELY_TOXIC
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(key: str = "doc_id"):
     """True for the quarter of documents whose labels are kept for testing."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % 4 == 2, F.lit(False))
