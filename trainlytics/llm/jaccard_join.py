@@ -33,13 +33,15 @@ from trainlytics.llm.words import lower_ascii, mix, split_words, text_slices
 from trainlytics.operators.materialize import materialize
 
 SHINGLE_WORDS = 5
-#: Prefix shingles beyond the first that step 1 asks for: one for each 20 shingles of the set.
-SET_PER_MATCH = 20
+#: Prefix shingles beyond the first that step 1 asks for: one for each 10 shingles of the set.
+SET_PER_MATCH = 10
 #: Expected candidates from which a prefix is lengthened, and the most shared shingles it may ask for.
 COSTLY = 64
 MOST_MATCHES = 16
 #: Groups of shingles for each shuffle partition.
 GROUPS_PER_PARTITION = 8
+#: Up to so many ids are sent to every task instead of shuffling the texts.
+BROADCAST_ROWS = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,16 +81,26 @@ def _blobs(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([a.tobytes() for a in arrays], pa.binary())
 
 
-def _sets_with_prefix(batches):
-    """(doc_id, n, key, front): the front shingles in hash order that step 1 compares."""
+def _named_sets(batches):
+    """(doc_id, n, key) of each text."""
     for batch in batches:
         for first, data, offsets in text_slices(batch.column(1)):
             sets = shingle_sets(data, offsets)
-            n = [len(s) for s in sets]
-            front = [s[: k - least_shared(k) + 1 + k // SET_PER_MATCH] if k else s for s, k in zip(sets, n, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(sets)), pa.array(n, pa.int64()), pa.array([set_key(s) for s in sets], pa.int64()), _blobs(front)],
-                ["doc_id", "n", "key", "front"])
+                [batch.column(0).slice(first, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) for s in sets], pa.int64())],
+                ["doc_id", "n", "key"])
+
+
+def _fronts(batches):
+    """(key, shingles): the front shingles in hash order that step 1 compares, once per batch for copies."""
+    for batch in batches:
+        out = {}
+        for _, data, offsets in text_slices(batch.column(0)):
+            for s in shingle_sets(data, offsets):
+                n = len(s)
+                if n:
+                    out[set_key(s)] = s[: n - least_shared(n) + 1 + n // SET_PER_MATCH].copy()
+        yield pa.RecordBatch.from_arrays([pa.array(out, pa.int64()), _blobs(list(out.values()))], ["key", "shingles"])
 
 
 def _full_sets(batches):
@@ -100,15 +112,10 @@ def _full_sets(batches):
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int64()), _blobs([s for _, s in own])], ["key", "shingles"])
 
 
-def repeated_shingles(sets: DataFrame) -> DataFrame:
-    """(``key, shingle, sets``) of all shingles that several of the given sets hold.
+def _deal(groups: int):
+    """Sorts the shingles of packed sets into groups by hash, each with the key of its set."""
 
-    ``sets`` has distinct ``key`` and packed ``shingles``. They are shuffled in
-    packed form, grouped by hash.
-    """
-    groups = GROUPS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def deal(batches):
+    def run(batches):
         for batch in batches:
             blobs = batch.column("shingles")
             sizes = np.array([len(b.as_buffer()) // 8 for b in blobs], np.int64)
@@ -121,23 +128,55 @@ def repeated_shingles(sets: DataFrame) -> DataFrame:
                 shingles, owner = shingles[order], np.repeat(keys[at:end], sizes[at:end])[order]
                 edge = np.searchsorted(group[order], np.arange(groups + 1))
                 some = np.flatnonzero(np.diff(edge))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some, pa.int64()), _blobs([shingles[edge[g] : edge[g + 1]] for g in some]), _blobs([owner[edge[g] : edge[g + 1]] for g in some])],
-                    ["part", "shingles", "keys"])
+                packed = [_blobs([x[edge[g] : edge[g + 1]] for g in some]) for x in (shingles, owner)]
+                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int64()), *packed], ["part", "shingles", "keys"])
                 at = end
 
+    return run
+
+
+def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, shingles, sets that hold each) of the shingles in a group that several sets hold."""
+    both = np.rec.fromarrays([
+        np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
+    ])
+    order = np.lexsort((both.f1, both.f0))
+    shingles, keys = both.f0[order], both.f1[order]
+    new = np.append(True, (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1]))
+    shingles, keys = shingles[new], keys[new]
+    begin = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    size = np.diff(np.append(begin, len(shingles)))
+    n = np.repeat(size, size)
+    return keys[n > 1], shingles[n > 1], n[n > 1]
+
+
+def _dealt(sets: DataFrame) -> DataFrame:
+    groups = GROUPS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.mapInArrow(_deal(groups), "part long, shingles binary, keys binary").groupBy("part")
+
+
+def count_repeated(sets: DataFrame) -> DataFrame:
+    """(``key, repeated``): how many shingles of each set other sets hold too; the same set may come more than once."""
+
     def count(table: pa.Table) -> pa.Table:
-        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64)
-        keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.int64)
-        order = np.argsort(shingles)
-        shingles, keys = shingles[order], keys[order]
-        begin = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-        n = np.repeat(np.diff(np.append(begin, len(shingles))), np.diff(np.append(begin, len(shingles))))
-        some = n > 1
-        return pa.table({"key": keys[some], "shingle": shingles[some].view(np.int64), "sets": n[some].astype(np.int32)})
+        keys, n = np.unique(_repeated(table)[0], return_counts=True)
+        return pa.table({"key": keys, "n": n})
+
+    return _dealt(sets).applyInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("repeated"))
+
+
+def repeated_shingles(sets: DataFrame) -> DataFrame:
+    """(``key, held``): the shingles of each set that other sets hold too, the rarest first.
+
+    Each is a number that joins how many sets hold it (the upper bits) with 40 bits of its hash.
+    """
+
+    def order(table: pa.Table) -> pa.Table:
+        keys, shingles, n = _repeated(table)
+        return pa.table({"key": keys, "shingle": np.minimum(n, (1 << 23) - 1) << 40 | (shingles >> np.uint64(24)).astype(np.int64)})
 
-    dealt = sets.select("key", "shingles").mapInArrow(deal, "part long, shingles binary, keys binary")
-    return dealt.groupBy("part").applyInArrow(count, "key long, shingle long, sets int")
+    held = F.array_sort(F.collect_set("shingle")).alias("held")
+    return _dealt(sets).applyInArrow(order, "key long, shingle long").groupBy("key").agg(held)
 
 
 def _prefixes(batches):
@@ -150,10 +189,10 @@ def _prefixes(batches):
             front = n - least_shared(n) + 1 - alone
             if front <= 0:
                 continue
-            while matches < MOST_MATCHES and sum(h["sets"] for h in held[:front]) > COSTLY * matches and front + matches <= len(held):
+            while matches < MOST_MATCHES and sum(h >> 40 for h in held[:front]) > COSTLY * matches and front + matches <= len(held):
                 front += matches
                 matches *= 2
-            out[0] += [h["shingle"] for h in held[:front]]
+            out[0] += held[:front]
             for column, value in zip(out[1:], (key, n, len(held), matches), strict=True):
                 column += [value] * min(front, len(held))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["shingle", "key", "n", "shared", "matches"])
@@ -179,17 +218,14 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """``node, root`` of all classes that link with another; ``sets`` has ``key, n, shingles`` of the classes left."""
-    pack = F.array_sort(F.collect_list(F.struct("sets", "shingle")))
-    held = repeated_shingles(sets).groupBy("key").agg(pack.alias("held")).join(sets.select("key", "n"), "key")
-    held = materialize(held.where(4 * F.size("held") >= 3 * F.col("n")))
+    held = repeated_shingles(sets).join(sets.select("key", "n"), "key").where(4 * F.size("held") >= 3 * F.col("n"))
     prefix = materialize(held.mapInArrow(_prefixes, "shingle long, key long, n long, shared long, matches long"))
-    full = sets.join(held.select("key"), "key", "left_semi")
 
     # The member with the fewest shingles of its own stands for all that hold a shingle.
     typical = prefix.groupBy("shingle").agg(F.max(F.struct(F.expr("shared - n"), "key"))["key"].alias("b"), F.count("*").alias("held_by"))
     near = prefix.join(typical.where("held_by > 1"), "shingle").where("key <> b").groupBy(F.col("key").alias("a"), "b").count()
     best = near.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    links = materialize(similar_pairs(best, full))
+    links = materialize(similar_pairs(best, sets))
     joined = connected_components(links)
 
     part = prefix.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -205,21 +241,21 @@ def link_classes(sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("common"), F.first(F.least("l.matches", "r.matches")).alias("matches"))
         .where("common >= matches").select("a", "b")
     )
-    return connected_components(links.unionByName(similar_pairs(pairs, full)))
+    return connected_components(links.unionByName(similar_pairs(pairs, sets)))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document; a component is named by its least id."""
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = materialize(rows.mapInArrow(_sets_with_prefix, "doc_id long, n long, key long, front binary"))
+    sets = materialize(rows.mapInArrow(_named_sets, "doc_id long, n long, key long"))
     some = sets.where("n > 0 AND doc_id IS NOT NULL")
-    classes = materialize(some.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"), F.first("front").alias("shingles")))
+    classes = materialize(some.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n")))
 
-    found = repeated_shingles(classes).groupBy("key").count()
-    enough = F.col("count") >= 1 + F.floor(F.ceil(0.75 * F.col("n")) / SET_PER_MATCH)
-    left = classes.select("key", "least_id", "n").join(found, "key").where(enough)
-    texts = rows.join(left.select(F.col("least_id").alias("doc_id"), "key"), "doc_id").select("key", "text")
-    full = texts.mapInArrow(_full_sets, "key long, shingles binary").dropDuplicates(["key"])
+    found = count_repeated(rows.where("doc_id IS NOT NULL").select("text").mapInArrow(_fronts, "key long, shingles binary"))
+    enough = F.col("repeated") >= 1 + F.floor(F.ceil(0.75 * F.col("n")) / SET_PER_MATCH)
+    left = materialize(classes.join(found, "key").where(enough).select(F.col("least_id").alias("doc_id"), "key"))
+    texts = rows.join(F.broadcast(left) if left.count() <= BROADCAST_ROWS else left, "doc_id").select("key", "text")
+    full = texts.mapInArrow(_full_sets, "key long, shingles binary")
     roots = link_classes(materialize(full.withColumn("n", (F.octet_length("shingles") / 8).cast("long"))))
 
     named = classes.select("key", "least_id").join(roots.withColumnRenamed("node", "key"), "key", "left")
