@@ -92,8 +92,8 @@ def _named_sets(batches):
 
 
 def _fronts(batches):
-    """(key, shingles): the front shingles in hash order that step 1 compares, once per batch for copies."""
-    for batch in batches:
+    """(key, shingles): the front shingles in hash order that step 1 compares, mostly once for copies."""
+    for batch in _small(batches, 4_000):
         out = {}
         for _, data, offsets in text_slices(batch.column(0)):
             for s in shingle_sets(data, offsets):
@@ -116,13 +116,13 @@ def _deal(groups: int):
     """Sorts the shingles of packed sets into groups by hash, each with the key of its set."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _small(batches, 4_000):
             blobs = batch.column("shingles")
             sizes = np.array([len(b.as_buffer()) // 8 for b in blobs], np.int64)
             keys, at = batch.column("key").to_numpy(), 0
             while at < len(sizes):
                 end = max(at + 1, int(np.searchsorted(np.cumsum(sizes[at:]), 1_000_000)) + at)
-                shingles = np.frombuffer(b"".join(b.as_py() for b in blobs[at:end]), np.uint64)
+                shingles = np.frombuffer(b"".join(b.as_buffer() for b in blobs[at:end]), np.uint64)
                 group = (shingles % np.uint64(groups)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 shingles, owner = shingles[order], np.repeat(keys[at:end], sizes[at:end])[order]
@@ -179,9 +179,16 @@ def repeated_shingles(sets: DataFrame) -> DataFrame:
     return _dealt(sets).applyInArrow(order, "key long, shingle long").groupBy("key").agg(held)
 
 
+def _small(batches, rows: int = 500):
+    """The batches in parts of few rows, since a row can hold a whole set."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _prefixes(batches):
     """(shingle, key, n, shared, matches): the frequency-ordered prefix of each set."""
-    for batch in batches:
+    for batch in _small(batches):
         out = [[], [], [], [], []]
         for key, n, held in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "held")), strict=True):
             alone = n - len(held)
@@ -200,10 +207,10 @@ def _prefixes(batches):
 
 def _similar(batches):
     """Pairs whose sets reach the similarity; shingles that no other set holds count through n."""
-    for batch in batches:
+    for batch in _small(batches):
         keep = []
         for x, y, n, m in zip(*(batch.column(c) for c in ("x", "y", "n", "m")), strict=True):
-            x, y = np.frombuffer(x.as_py(), np.int64), np.frombuffer(y.as_py(), np.int64)
+            x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(100 * both >= 75 * (n.as_py() + m.as_py() - both))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
