@@ -36,8 +36,12 @@ def arrivals():
 
 
 def _write(folder: str, cuts, upto: int):
+    """The event table as a folder of part files, beside another table whose name begins alike."""
+    table = os.path.join(folder, "lms_completions.parquet")
+    os.makedirs(table, exist_ok=True)
+    pq.write_table(cuts[0], os.path.join(folder, "lms_completions_once.parquet"))
     for i in range(upto):
-        path = os.path.join(folder, f"lms_completions_{i}.parquet")
+        path = os.path.join(table, f"part-{i}.parquet")
         if not os.path.exists(path):
             pq.write_table(cuts[i], path)
             os.utime(path, (1_000_000 + i, 1_000_000 + i))
@@ -47,9 +51,9 @@ def _run_in_two_phases(spark, cuts, handler, root):
     folder = tempfile.mkdtemp(prefix="arrivals-", dir=root)
     checkpoint = os.path.join(root, "checkpoint")
     _write(folder, cuts, 2)
-    drain(run_batches(event_stream(spark, folder), handler, checkpoint))
+    drain(run_batches(event_stream(spark, folder, files_per_batch=1), handler, checkpoint))
     _write(folder, cuts, PARTS)
-    drain(run_batches(event_stream(spark, folder), handler, checkpoint))
+    drain(run_batches(event_stream(spark, folder, files_per_batch=1), handler, checkpoint))
 
 
 def test_stream_ingest_equals_staging(spark, arrivals, tmp_path):
@@ -57,9 +61,9 @@ def test_stream_ingest_equals_staging(spark, arrivals, tmp_path):
     ingest = CompletionsIngest(spark, os.path.join(root, "out"))
     folder = tempfile.mkdtemp(prefix="arrivals-", dir=root)
     _write(folder, arrivals, 2)
-    ingest.run(event_stream(spark, folder))
+    ingest.run(event_stream(spark, folder, files_per_batch=1))
     _write(folder, arrivals, PARTS)
-    ingest.run(event_stream(spark, folder))
+    ingest.run(event_stream(spark, folder, files_per_batch=1))
     expected = cleansing.stage_completions(RawTables(spark, data_dir("odd")).completions)
     assert_same_rows(ingest.clean_events(), expected.collect())
 

@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.format == "csv":
         layers.write_csv(result, args.output)
     else:
+        layers.ensure_replaceable(spark, args.output)
         result.write.mode("overwrite").parquet(args.output)
     spark.stop()
     return 0

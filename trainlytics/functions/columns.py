@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A date must be written exactly as ISO yyyy-MM-dd and name a real calendar day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A whole number of hours: digits only, once outer spaces are removed.
-WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[0-9]+\z"
 # A plain decimal number, optionally signed, with an optional exponent.
 # Text such as NaN, Infinity, '1.5d' or tab-padded digits is not a number here.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 COMPLETED = "completed"
 

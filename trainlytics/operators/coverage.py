@@ -32,19 +32,30 @@ def is_completed(status: Column | str = "status") -> Column:
     return F.coalesce(s == F.lit(COMPLETED), F.lit(False))
 
 
-def exact_rounded_mean(total: Column, count: Column, places: int = 1) -> Column:
-    """``total / count`` rounded half away from zero, in exact decimal arithmetic.
+#: Values from here on are summed as doubles; all others exactly.
+FAR_VALUE = 1e12
 
-    ``total`` is a decimal sum; the quotient keeps 20 decimal places, so rounding
-    to ``places`` never suffers from binary floating point or double rounding.
-    NULL when ``count`` is 0.
+
+def rounded_mean(total: Column, far_total: Column, count: Column, places: int = 1) -> Column:
+    """The mean rounded half away from zero, in exact decimal arithmetic; NULL when ``count`` is 0.
+
+    ``total`` and ``far_total`` come from :func:`exact_total` and :func:`far_total`.
+    Only when a value was too large for the exact sum is the mean a double's.
     """
-    q = total.cast("decimal(24,6)") / F.when(count > 0, count).cast("decimal(18,0)")
-    return F.round(q, places).cast("double")
+    n = F.when(count > 0, count)
+    exact = F.round(total.try_cast("decimal(24,6)") / n.cast("decimal(18,0)"), places).cast("double")
+    rough = F.round((F.coalesce(total.cast("double"), F.lit(0.0)) + F.coalesce(far_total, F.lit(0.0))) / n, places)
+    return F.coalesce(F.when(far_total.isNull(), exact), rough)
+
 
+def exact_total(c: str) -> Column:
+    """The exact sum of all values but very large ones."""
+    return F.sum(F.when(F.abs(F.col(c)) < FAR_VALUE, F.col(c)).cast("decimal(18,6)"))
 
-def as_decimal(c: str) -> Column:
-    return F.col(c).try_cast("decimal(38,6)")
+
+def far_total(c: str) -> Column:
+    """The sum of the very large values, NULL when there are none."""
+    return F.sum(F.when(F.abs(F.col(c)) >= FAR_VALUE, F.col(c).cast("double")))
 
 
 def skill_measures() -> list[Column]:
@@ -97,11 +108,6 @@ def skill_coverage_mart(staged_events: DataFrame, staged_courses: DataFrame, sta
     return rollup_coverage(staged_events, staged_courses, staged_employees, unique_employees=False)
 
 
-def skill_coverage_from_enriched(enriched: DataFrame) -> DataFrame:
-    """Coverage straight from event rows that already carry skill and learner."""
-    return enriched.groupBy(*COVERAGE_KEYS).agg(*skill_measures()).select(*COVERAGE_COLUMNS)
-
-
 def department_summary_events(events: DataFrame, employees: DataFrame) -> DataFrame:
     """Per department, from events: learners, completed events, mean score (1 d.p.).
 
@@ -111,7 +117,8 @@ def department_summary_events(events: DataFrame, employees: DataFrame) -> DataFr
     """
     per_learner = events.groupBy("employee_id").agg(
         F.count_if(is_completed()).alias("completions"),
-        F.sum(as_decimal("quiz_score")).alias("score_total"),
+        exact_total("quiz_score").alias("score_total"),
+        far_total("quiz_score").alias("far_scores"),
         F.count("quiz_score").alias("scores"),
     )
     people = employees.select("employee_id", "department")
@@ -122,6 +129,7 @@ def department_summary_events(events: DataFrame, employees: DataFrame) -> DataFr
             F.count("employee_id").alias("employees_engaged"),
             F.sum("completions").alias("completions"),
             F.sum("score_total").alias("score_total"),
+            F.sum("far_scores").alias("far_scores"),
             F.sum("scores").alias("scores"),
         )
     )
@@ -129,7 +137,7 @@ def department_summary_events(events: DataFrame, employees: DataFrame) -> DataFr
         "department",
         "employees_engaged",
         "completions",
-        exact_rounded_mean(F.col("score_total"), F.col("scores")).alias("avg_quiz_score"),
+        rounded_mean(F.col("score_total"), F.col("far_scores"), F.col("scores")).alias("avg_quiz_score"),
     )
 
 
@@ -138,15 +146,17 @@ def department_summary_skills(coverage: DataFrame) -> DataFrame:
     and mean fastest days, each mean to 1 d.p. in exact decimal arithmetic."""
     per_learner = coverage.groupBy("department", "employee_id").agg(
         F.sum("skill_completed").alias("completions"),
-        F.sum(as_decimal("best_quiz_score")).alias("score_total"),
+        exact_total("best_quiz_score").alias("score_total"),
+        far_total("best_quiz_score").alias("far_scores"),
         F.count("best_quiz_score").alias("scores"),
-        F.sum(as_decimal("fastest_days_to_complete")).alias("days_total"),
+        exact_total("fastest_days_to_complete").alias("days_total"),
         F.count("fastest_days_to_complete").alias("days"),
     )
     by_dept = per_learner.groupBy("department").agg(
         F.count("employee_id").alias("employees_engaged"),
         F.sum("completions").alias("completions"),
         F.sum("score_total").alias("score_total"),
+        F.sum("far_scores").alias("far_scores"),
         F.sum("scores").alias("scores"),
         F.sum("days_total").alias("days_total"),
         F.sum("days").alias("days"),
@@ -155,8 +165,8 @@ def department_summary_skills(coverage: DataFrame) -> DataFrame:
         "department",
         "employees_engaged",
         F.col("completions").cast("bigint").alias("completions"),
-        exact_rounded_mean(F.col("score_total"), F.col("scores")).alias("avg_quiz_score"),
-        exact_rounded_mean(F.col("days_total"), F.col("days")).alias("avg_days_to_complete"),
+        rounded_mean(F.col("score_total"), F.col("far_scores"), F.col("scores")).alias("avg_quiz_score"),
+        rounded_mean(F.col("days_total"), F.lit(None).cast("double"), F.col("days")).alias("avg_days_to_complete"),
     )
 
 

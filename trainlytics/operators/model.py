@@ -34,7 +34,8 @@ FOREST_SETTINGS = {
 # grow more nodes (200 trees fit about a third faster), and caching node ids
 # avoids re-deriving each row's node from the root at every level.
 FOREST_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
-TRAIN_PARTITIONS = 8
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 50_000
 
 
 class OneClassLabelError(ValueError):
@@ -65,8 +66,11 @@ def assemble_features(features: DataFrame, encoders: list[StringIndexerModel]) -
     return assembled.select("employee_id", vector_to_array("features").alias("features"), LABEL)
 
 
-def _stable_order(df: DataFrame, partitions: int = TRAIN_PARTITIONS) -> DataFrame:
-    return df.repartition(partitions, "employee_id").sortWithinPartitions("employee_id")
+def stable_order(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt and sorted by ``keys`` over a number of partitions that follows its row count,
+    so that a fit on the same rows gives the same model."""
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def train_propensity(train: DataFrame, encoders: list[StringIndexerModel], **settings) -> PipelineModel:
@@ -82,7 +86,7 @@ def train_propensity(train: DataFrame, encoders: list[StringIndexerModel], **set
         )
     params = {**FOREST_SETTINGS, **FOREST_EXECUTION, **settings}
     forest = RandomForestClassifier(featuresCol="features", labelCol="_label", **params)
-    prepared = _stable_order(train.withColumn("_label", F.col(LABEL).cast("double")))
+    prepared = stable_order(train.withColumn("_label", F.col(LABEL).cast("double")), "employee_id")
     stages = [*encoders, _plain_codes(), _assembler(), forest]
     return Pipeline(stages=stages).fit(prepared)
 

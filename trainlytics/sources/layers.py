@@ -59,14 +59,14 @@ def _fs_and_path(spark: SparkSession, path: str):
 def ensure_replaceable(
     spark: SparkSession,
     path: str,
-    markers: tuple[str, ...] = ("_SUCCESS",),
+    markers: tuple[str, ...] = ("_SUCCESS", "_temporary"),
     partition_column: str | None = None,
 ) -> None:
     """Refuses to replace anything but an earlier output of these writers.
 
     A write in overwrite mode deletes what is at ``path``. That is only allowed
-    when the path is missing, empty, holds a dataset Spark wrote (it carries one
-    of ``markers``), or, for a table partitioned by ``partition_column``, holds
+    when the path is missing, empty, holds a dataset that Spark wrote or was
+    stopped while writing (it carries one of ``markers``), or, for a table partitioned by ``partition_column``, holds
     only that column's partition folders, so a wrong argument can never wipe
     unrelated files.
     """
@@ -125,6 +125,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .options(**_csv_options())
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        # A quoted text can hold line breaks.
+        .option("multiLine", "true")
         .csv(path)
     )
 

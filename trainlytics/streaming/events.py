@@ -1,7 +1,7 @@
 """Structured Streaming sources and drivers for the event extract.
 
-The event table is read as a file stream: new Parquet files in the folder are
-new arrivals, processed in modification order. Each query keeps its progress
+The event table is read as a file stream. Stored as a folder of part files, it
+grows by new files, processed in modification order; a single file is one arrival. Each query keeps its progress
 in a checkpoint folder under the shared ``spark.checkpoint.dir``, so a restart
 after a stop resumes from the last committed batch. Sinks are written through
 ``foreachBatch`` with idempotent writes, so a batch replayed after a failure
@@ -10,24 +10,27 @@ changes nothing.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trainlytics.sources.raw import COMPLETIONS, RAW_SCHEMAS
+from trainlytics.sources.raw import COMPLETIONS, RAW_SCHEMAS, is_folder, table_path
 
 
-def event_stream(spark: SparkSession, folder: str, file_glob: str = f"{COMPLETIONS}*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The raw event files under ``folder`` as a stream, ``files_per_batch``
-    files per micro-batch, oldest first."""
-    return (
+def event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The raw events under ``folder`` as a stream of up to ``files_per_batch``
+    files per micro-batch, oldest first; the same rows that the batch reader gives."""
+    path = table_path(folder, COMPLETIONS)
+    reader = (
         spark.readStream.schema(RAW_SCHEMAS[COMPLETIONS])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
-        .parquet(folder)
     )
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
 def run_batches(
