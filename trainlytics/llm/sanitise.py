@@ -116,9 +116,11 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         .select("text_key", F.struct("start", F.lit(4).alias("order"), "end", "kind", F.col("word").alias("value")).alias("span"))
         .groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("revealing"))
     )
-    return found.join(spans, "text_key", "left").select(
-        "doc_id", "protected", F.coalesce("revealing", F.array().cast(found.schema["protected"].dataType)).alias("revealing")
-    )
+    none = F.array().cast(found.schema["protected"].dataType)
+    # Texts without protected data have no key; joined, they would all meet in one task.
+    with_data = found.where("text_key IS NOT NULL").join(spans, "text_key", "left")
+    without = found.where("text_key IS NULL").select("doc_id", "protected", none.alias("revealing"))
+    return with_data.select("doc_id", "protected", F.coalesce("revealing", none).alias("revealing")).unionByName(without)
 
 
 def sanitise(text: Column, spans: Column) -> Column:
