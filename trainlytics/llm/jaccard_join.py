@@ -150,19 +150,21 @@ def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys[n > 1], shingles[n > 1], n[n > 1]
 
 
-def _dealt(sets: DataFrame) -> DataFrame:
-    groups = GROUPS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sets.mapInArrow(_deal(groups), "part long, shingles binary, keys binary").groupBy("part")
+def _dealt(rows: DataFrame, packed_sets=iter):
+    """The shingles of ``rows`` by group. ``packed_sets`` makes sets of other rows in the same Python process,
+    since each further one takes memory from its executor."""
+    deal = _deal(GROUPS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.mapInArrow(lambda batches: deal(packed_sets(batches)), "part long, shingles binary, keys binary").groupBy("part")
 
 
-def count_repeated(sets: DataFrame) -> DataFrame:
-    """(``key, repeated``): how many shingles of each set other sets hold too; the same set may come more than once."""
+def count_repeated(texts: DataFrame) -> DataFrame:
+    """(``key, repeated``): how many front shingles of each text's set other sets hold too."""
 
     def count(table: pa.Table) -> pa.Table:
         keys, n = np.unique(_repeated(table)[0], return_counts=True)
         return pa.table({"key": keys, "n": n})
 
-    return _dealt(sets).applyInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("repeated"))
+    return _dealt(texts, _fronts).applyInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("repeated"))
 
 
 def repeated_shingles(sets: DataFrame) -> DataFrame:
@@ -258,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     some = sets.where("n > 0 AND doc_id IS NOT NULL")
     classes = materialize(some.groupBy("key").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n")))
 
-    found = count_repeated(rows.where("doc_id IS NOT NULL").select("text").mapInArrow(_fronts, "key long, shingles binary"))
+    found = count_repeated(rows.where("doc_id IS NOT NULL").select("text"))
     enough = F.col("repeated") >= 1 + F.floor(F.ceil(0.75 * F.col("n")) / SET_PER_MATCH)
     left = materialize(classes.join(found, "key").where(enough).select(F.col("least_id").alias("doc_id"), "key"))
     texts = rows.join(F.broadcast(left) if left.count() <= BROADCAST_ROWS else left, "doc_id").select("key", "text")

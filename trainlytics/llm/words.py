@@ -1,7 +1,7 @@
 """Words and word hashes of whole batches of texts, computed on their UTF-8 bytes with numpy.
 
 The text operators call these helpers inside ``mapInArrow`` tasks. A batch is cut
-into slices of a few megabytes so that memory stays bounded however long the
+into slices of half a megabyte so that memory stays bounded however long the
 texts are; a single longer text forms a slice of its own.
 """
 
@@ -11,13 +11,12 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -139,10 +138,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray = NOT
 
 def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(distinct values, a position of each, the index of every value among them)."""
-    codes, values = pd.factorize(hashes)
-    position = np.zeros(len(values), np.int64)
-    position[codes] = np.arange(len(hashes))
-    return values, position, codes
+    return np.unique(hashes, return_index=True, return_inverse=True)
 
 
 class WordCache:
