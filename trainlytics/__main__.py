@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of raw extracts and store its result.
 
-    python -m trainlytics <job> <raw folder> <output path> [--format parquet|csv] [--master local[*]]
+    python -m trainlytics <job> <raw folder> <output path> [--format parquet|csv] [--store folder] [--master local[*]]
     python -m trainlytics --list
 """
 
@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--master", default=None, help="Spark master; omit when submitted to a cluster")
+    parser.add_argument("--store", default=None, help="lasting folder of the job's tables or saved model, for jobs that keep one")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     known = available_jobs()
@@ -40,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in known:
         parser.error(f"unknown job {args.job!r}; see --list")
+    options = {"store": args.store} if args.store else {}
+    if options and "store" not in inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing in a lasting folder")
 
     from pyspark.sql import SparkSession
 
@@ -54,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
         ensure_checkpoint_dir(spark)
-    result = known[args.job](spark, args.data_dir)
+    result = known[args.job](spark, args.data_dir, **options)
     if args.format == "csv":
         layers.write_csv(result, args.output)
     else:

@@ -433,12 +433,25 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def propensity_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model job end to end; returns the test-part metrics."""
-    result = training.run(spark, Layers(spark, data_dir).coverage(), work_dir(spark, "propensity-model"))
+def propensity_training_run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The model job end to end; returns the test-part metrics and saves the model in ``store`` (a new folder if not given)."""
+    result = training.run(spark, Layers(spark, data_dir).coverage(), store or work_dir(spark, "propensity-model"))
     return result.metrics
 
 
+def score_saved_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Scores the current employees with the model saved in the folder ``store``, fitting nothing.
+
+    Without ``store``, a training run over the same tables saves the model first.
+    """
+    if store is None:
+        store = work_dir(spark, "propensity-model")
+        training.run(spark, Layers(spark, data_dir).coverage(), store)
+    saved = model.load_model(store)
+    table = training.build_features(Layers(spark, data_dir).coverage())
+    return model.predict_propensity(saved, table).select("employee_id", "prediction", "probability")
+
+
 def skill_gap_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required skills each employee lacks, with their completion propensity."""
     layers = Layers(spark, data_dir)
@@ -469,6 +482,11 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.gold_refresh(spark, refresh.CleanTables.read(spark, silver_dir), work_dir(spark, "gold"))
 
 
+def refresh_to_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replaces the clean and reporting tables in the lasting folder ``store`` (a new one if not given)."""
+    return refresh.refresh_to_store(spark, RawTables(spark, data_dir), store or work_dir(spark, "store"))
+
+
 def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging views, the two marts and their contract tests; relation sizes."""
     return refresh.marts_build(spark, RawTables(spark, data_dir), work_dir(spark, "marts")).relations

@@ -13,7 +13,7 @@ the same forest on every run whatever the upstream partitioning.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -131,8 +131,19 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+class IncompleteModelError(ValueError):
+    """No complete saved model (encoders and forest) is stored at the given place."""
+
+
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The encoders and forest that :func:`save_model` stored at ``path``."""
+    try:
+        model = PipelineModel.load(path)
+    except Exception as error:
+        raise IncompleteModelError(f"no complete propensity model at {path}") from error
+    if not model.stages or not isinstance(forest_of(model), RandomForestClassificationModel):
+        raise IncompleteModelError(f"the model at {path} does not end in a forest")
+    return model
 
 
 # --------------------------------------------------------------- evaluation

@@ -89,6 +89,34 @@ def read_gold_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return layers.read_csv(spark, layers.layer_path(out_dir, f"{name}_csv"), schema)
 
 
+def refresh_to_store(spark: SparkSession, raw: RawTables, store: str) -> DataFrame:
+    """Replaces the current clean and reporting tables under the lasting folder ``store``.
+
+    Returns (``location, rows``) of the seven outputs, counted as read back.
+    Nothing else in the folder is touched.
+    """
+    silver_dir, gold_dir = layers.layer_path(store, "silver"), layers.layer_path(store, "gold")
+    for name, df in {
+        "employees": cleansing.clean_employees(raw.employees),
+        "courses": cleansing.clean_courses(raw.courses),
+        "completions": cleansing.clean_completions(raw.completions),
+    }.items():
+        layers.write_layer(df, silver_dir, name)
+    clean = CleanTables.read(spark, silver_dir)
+    rows = [(f"silver/{name}", _stored_count(spark, silver_dir, name)) for name in SILVER_TABLES]
+    for name, df, schema in (
+        ("employee_skill_coverage", coverage.skill_coverage(clean.completions, clean.courses, clean.employees), COVERAGE_SCHEMA),
+        ("department_training_summary", coverage.department_summary_events(clean.completions, clean.employees), DEPARTMENT_EVENTS_SCHEMA),
+    ):
+        layers.write_layer(df, gold_dir, name)
+        exported = layers.write_csv(layers.read_layer(spark, gold_dir, name), layers.layer_path(gold_dir, f"{name}.csv"))
+        rows += [
+            (f"gold/{name}", _stored_count(spark, gold_dir, name)),
+            (f"gold/{name}.csv", layers.read_csv(spark, exported, schema).count()),
+        ]
+    return _counts(spark, rows, key="location")
+
+
 # ---------------------------------------------------------------------- marts
 
 

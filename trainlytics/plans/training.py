@@ -8,6 +8,7 @@ stored rows instead of replaying the cleaning and rollup plan.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,6 +21,8 @@ from trainlytics.operators import features as feat
 from trainlytics.operators import model as mdl
 from trainlytics.operators.materialize import materialize
 
+log = logging.getLogger(__name__)
+
 SEED = 42
 TEST_FRACTION = 0.2
 
@@ -108,4 +111,6 @@ def run(spark: SparkSession, coverage: DataFrame, model_path: str) -> TrainingRu
     mdl.save_model(model, model_path)
     metrics = evaluate(spark, model, data)
     importances = mdl.feature_importances(spark, model)
+    for row in importances.collect():
+        log.info("importance of %s: %.4f", row["feature"], row["importance"])
     return TrainingRun(metrics, importances, model, model_path, data.features.count())
