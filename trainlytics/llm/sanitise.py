@@ -1,13 +1,13 @@
 """Removes personal data from texts, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by form.
-Their neighbours can reveal them too: a name that stands beside the same phone
-number in several texts identifies its owner. So the corpus is asked how much each
-nearby word says about each protected value. The information a word gives
-(pointwise mutual information of value and word over all texts that hold protected
-data) is compared with the information the value itself carries; words that give
-away most of it are generalised, and those that give away nearly all are removed.
-A word must stand beside a value in several different texts to count.
+Other words can reveal them too: a name that stands in the same texts as a phone
+number identifies its owner. So the corpus is asked how much each word of a text
+says about each protected value in it. The information a word gives (pointwise
+mutual information of value and word over all texts of the corpus) is compared with
+the information the value itself carries; words that give away most of it are
+generalised, and those that give away nearly all are removed. A word must share
+several different texts with a value to count.
 
 Everything runs as built-in Spark functions. NULL texts count as empty; equal texts
 count once in the statistics and get equal results.
@@ -29,8 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_IN_RANGE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])(?:\.|$)){4}"
 
 WORD = r"[\p{L}][\p{L}\p{N}'-]{2,}"
-#: Characters on either side of a protected value whose words are examined.
-NEARBY = 60
+REVEALING = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 LEAST_TEXTS = 3
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -65,62 +64,90 @@ def protected_spans(text: Column) -> Column:
     )
 
 
-def nearby_words(text: Column, protected: Column) -> Column:
-    """Words beside each protected span: the value's hash, the word in lower case and its place."""
-    def around(s: Column) -> Column:
-        begin = F.greatest(s["start"] - NEARBY, F.lit(0))
-        sides = F.array(
-            F.struct(begin.alias("at"), F.substring(text, begin + 1, s["start"] - begin).alias("part")),
-            F.struct(s["end"].alias("at"), F.substring(text, s["end"] + 1, F.lit(NEARBY)).alias("part")),
-        )
-        value = F.xxhash64(s["kind"], s["value"])
-        return F.flatten(F.transform(sides, lambda side: F.transform(
-            find_spans(side["part"], WORD),
-            lambda w: F.struct(value.alias("value"), F.lower(w["value"]).alias("word"),
-                               (side["at"] + w["start"]).alias("start"), (side["at"] + w["end"]).alias("end")),
-        )))
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text with the spans blanked out, so that all other places stay."""
+    def blank(t: Column, s: Column) -> Column:
+        size = s["end"] - s["start"]
+        return F.overlay(t, F.repeat(F.lit(" "), size), s["start"] + 1, size)
+
+    return F.aggregate(spans, text, blank)
+
 
-    return F.flatten(F.transform(protected, around))
+def distinct_words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
+def word_places(text: Column, kinds: Column) -> Column:
+    """Spans of all words that the map ``kinds`` holds."""
+    steps = F.arrays_zip(
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("value"), F.transform(F.split(text, WORD, -1), F.length).alias("gap")
+    )
 
+    def add(done: Column, step: Column) -> Column:
+        start, word = done["at"] + step["gap"], F.lower(step["value"])
+        end, kind = start + F.length(step["value"]), F.try_element_at(kinds, word)
+        span = F.struct(start.alias("start"), F.lit(4).alias("order"), end.alias("end"), kind.alias("kind"), word.alias("value"))
+        return F.struct(end.alias("at"), F.when(kind.isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span))).alias("out"))
 
-def revealing_words(nearby: DataFrame) -> DataFrame:
-    """(value, word, kind) of the words that give away a protected value.
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(REVEALING).alias("out"))
+    # The last gap follows the last word and has no value.
+    return F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), start, add, lambda done: done["out"])
 
-    ``nearby`` has a row per text, value and word; ``kind`` is ``generalise`` or ``remove``.
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(``word, with_word``): how many different texts hold each word outside protected values; the empty word counts all texts."""
+    texts = docs.select("text").distinct()
+    words = distinct_words(without_spans(F.col("text"), protected_spans(F.col("text"))))
+    return texts.select(F.explode(F.concat(F.array(F.lit("")), words)).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+
+
+def revealing_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """(``text_key, kinds``): for each text, a map from its words that give away a protected value to ``generalise`` or ``remove``.
+
+    ``texts`` has ``text_key, protected, rest`` of the texts with protected data, ``counts`` comes from ``count_words``.
     """
-    seen = nearby.select("text_key", "value", "word").distinct()
-    pairs = seen.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    values = nearby.select("text_key", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    words = nearby.select("text_key", "word").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
-    texts = nearby.select("text_key").distinct().agg(F.count("*").alias("texts"))
-    known = pairs.join(values, "value").join(words, "word").join(F.broadcast(texts))
-    given = F.log2(F.col("both") * F.col("texts") / (F.col("with_value") * F.col("with_word")))
-    share = given / F.greatest(F.log2(F.col("texts") / F.col("with_value")), F.lit(1e-9))
-    return known.where((share >= GENERALISE_FROM) & (given > 1)).select(
+    total = counts.where("word = ''").agg(F.coalesce(F.max("with_word"), F.lit(0))).first()[0]
+    held = texts.select("text_key", F.explode("protected").alias("s")).select("text_key", F.xxhash64("s.kind", "s.value").alias("value")).distinct()
+    values = held.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= LEAST_TEXTS)
+    held = materialize(held.join(values, "value"))
+    # A word in more texts than this cannot give enough information, even if it stands in all texts of the value.
+    most = F.pow(F.lit(float(total)), F.lit(1 - GENERALISE_FROM)) * F.pow(F.col("with_value"), F.lit(GENERALISE_FROM)) + 1
+    widest = held.groupBy("text_key").agg(F.max(most).alias("most"))
+    words = texts.join(widest, "text_key").groupBy("text_key").agg(F.first("rest").alias("rest"), F.first("most").alias("most"))
+    words = words.select("text_key", "most", F.explode(distinct_words(F.col("rest"))).alias("word"))
+    rare = words.join(counts.where(F.col("with_word") >= LEAST_TEXTS), "word").where("with_word <= most").drop("most")
+    rare = materialize(rare)
+    both = rare.join(held, "text_key").where(F.col("with_word") <= most)
+    pairs = both.groupBy("value", "word").agg(
+        F.count("*").alias("both"), F.first("with_value").alias("with_value"), F.first("with_word").alias("with_word")
+    ).where(F.col("both") >= LEAST_TEXTS)
+    given = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_value") * F.col("with_word")))
+    share = given / F.greatest(F.log2(F.lit(float(total)) / F.col("with_value")), F.lit(1e-9))
+    revealing = pairs.where((share >= GENERALISE_FROM) & (given > 1)).select(
         "value", "word", F.when(share >= REMOVE_FROM, "remove").otherwise("generalise").alias("kind")
     )
+    # Of two kinds for one word, the stricter is also the later in the alphabet.
+    found = rare.join(held, "text_key").join(revealing, ["value", "word"]).groupBy("text_key", "word").agg(F.max("kind").alias("kind"))
+    return found.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("kinds"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``protected`` (spans by kind, then start) and ``revealing`` (spans by start) of each text."""
-    content = F.coalesce(F.col(text), F.lit(""))
-    found = docs.select(F.col(key).alias("doc_id"), content.alias("text")).withColumn("protected", protected_spans(F.col("text")))
+    docs = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    found = docs.withColumn("protected", protected_spans(F.col("text")))
     some = F.size("protected") > 0
     found = materialize(found.select(
         "doc_id", "protected", F.when(some, F.md5("text")).alias("text_key"),
-        F.when(some, nearby_words(F.col("text"), F.col("protected"))).alias("nearby"),
+        F.when(some, without_spans(F.col("text"), F.col("protected"))).alias("rest"),
     ))
-    nearby = found.where("text_key IS NOT NULL").select("text_key", F.explode("nearby").alias("n")).select("text_key", "n.*").distinct()
-    spans = (
-        nearby.join(revealing_words(nearby), ["value", "word"])
-        .select("text_key", F.struct("start", F.lit(4).alias("order"), "end", "kind", F.col("word").alias("value")).alias("span"))
-        .groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("revealing"))
-    )
-    none = F.array().cast(found.schema["protected"].dataType)
     # Texts without protected data have no key; joined, they would all meet in one task.
-    with_data = found.where("text_key IS NOT NULL").join(spans, "text_key", "left")
+    with_data = found.where("text_key IS NOT NULL")
+    kinds = revealing_words(with_data, materialize(count_words(docs)))
+    none = F.array().cast(REVEALING)
+    places = F.when(F.col("kinds").isNotNull(), word_places(F.col("rest"), F.col("kinds"))).otherwise(none)
     without = found.where("text_key IS NULL").select("doc_id", "protected", none.alias("revealing"))
-    return with_data.select("doc_id", "protected", F.coalesce("revealing", none).alias("revealing")).unionByName(without)
+    return with_data.join(kinds, "text_key", "left").select("doc_id", "protected", places.alias("revealing")).unionByName(without)
 
 
 def sanitise(text: Column, spans: Column) -> Column:
