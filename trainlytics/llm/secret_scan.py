@@ -4,11 +4,13 @@ Known forms are assignments to names such as ``password``, access keys that begi
 with ``AKIA``, and long hexadecimal strings.
 
 Any other token of 20 or more characters that mixes letters and digits is tested.
-Its alphabet (base32 or base64) is inferred from its characters. Three tests must
+Its alphabet is inferred from its characters: hexadecimal, base32 or base36 in either
+case, where hyphens and underscores only part groups, or else base64. Three tests must
 not speak against random characters: a chi-squared test of equal frequencies, a
 runs test and a test of serial correlation. Then the number of repeated characters
-is compared with that of ordinary words, which repeat letters much more often. The
-resulting p-values are held to a false-discovery rate among tokens of similar
+is compared with that of ordinary words, which repeat letters much more often. For
+hexadecimal tokens, which repeat as much, it counts instead that ordinary words
+seldom keep to the letters A to F. The resulting p-values are held to a false-discovery rate among tokens of similar
 length, so short tokens, which can hardly prove anything, need stronger evidence
 when many of them are tested.
 
@@ -29,10 +31,14 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 
+BASE16 = "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 #: Chance that two characters of an ordinary word are equal.
 WORD_COINCIDENCE = 0.066
+#: Share of the letters of ordinary words that are A to F.
+WORD_A_TO_F = 0.32
 #: Tests of randomness reject beyond this many standard deviations.
 MOST_DEVIATION = 3.3
 FALSE_DISCOVERIES = 0.01
@@ -61,15 +67,17 @@ def candidates(text: Column) -> Column:
 
 def randomness(token: Column) -> Column:
     """The evidence for a token as a struct: ``band`` of its length and ``step`` of its p-value (-1: not random)."""
-    base32 = token.rlike("^[A-Z2-7]+$")
-    alphabet = F.when(base32, BASE32).otherwise(BASE64)
-    letters = F.when(base32, 32.0).otherwise(64.0)
-    n = F.length(token).cast("double")
-    codes = F.transform(
-        F.filter(F.split(F.translate(token, "-_", "+/"), ""), lambda c: c != ""), lambda c: F.instr(alphabet, c).cast("double")
-    )
+    joined = F.translate(token, "-_", "")
+    base16 = joined.rlike("^[0-9A-Fa-f]+$")
+    base32 = joined.rlike("^(?:[A-Z2-7]+|[a-z2-7]+)$")
+    base36 = joined.rlike("^(?:[A-Z0-9]+|[a-z0-9]+)$")
+    alphabet = F.when(base16, BASE16).when(base32, BASE32).when(base36, BASE36).otherwise(BASE64)
+    symbols = F.when(base16 | base36, F.upper(joined)).otherwise(F.translate(token, "-_", "+/"))
+    codes = F.transform(F.filter(F.split(symbols, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c).cast("double"))
     zero = F.lit(0.0)
-    known = F.struct(codes.alias("codes"), letters.alias("letters"), n.alias("n"))
+    known = F.struct(
+        codes.alias("codes"), F.length(alphabet).cast("double").alias("letters"), F.length(symbols).cast("double").alias("n")
+    )
 
     def judge(x: Column) -> Column:
         code, k, n = x["codes"], x["letters"], x["n"]
@@ -96,7 +104,8 @@ def randomness(token: Column) -> Column:
         # Chernoff's bound on the chance that an ordinary word repeats so few characters.
         equal = (squares - n) / 2
         usual = n * (n - 1) / 2 * WORD_COINCIDENCE
-        evidence = F.when(equal < usual, usual - equal + equal * F.log(F.greatest(equal, F.lit(1e-9)) / usual)).otherwise(0.0)
+        a_to_f = F.size(F.filter(code, lambda c: c > 10)) * -F.log(F.lit(WORD_A_TO_F))
+        evidence = F.when(k == 16, a_to_f).when(equal < usual, usual - equal + equal * F.log(F.greatest(equal, F.lit(1e-9)) / usual)).otherwise(0.0)
         step = F.least(F.floor(evidence / F.log(F.lit(10.0)) * 10), F.lit(P_STEPS)).cast("int")
         band = F.least(F.floor(F.log2(n / 10)), F.lit(MOST_BANDS)).cast("int")
         return F.struct(band.alias("band"), F.when(passes, step).otherwise(-1).alias("step"))
