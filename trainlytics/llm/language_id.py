@@ -149,13 +149,12 @@ def fit_pieces(
 
 def train(
     docs: DataFrame, pieces: list[bytes], text: str = "text", lang: str = "lang", key: str = "doc_id",
-    docs_per_language: int = 400, distinct_words: int = 40_000,
+    docs_per_language: int = 400,
 ) -> LanguageModel | None:
     """A model fitted on about ``docs_per_language`` texts of each language.
 
-    The sample is drawn by a hash of ``key``; of its words the ``distinct_words``
-    most frequent are used. Rows without text or language are left out. None
-    when no row is left.
+    The sample is drawn by a hash of ``key``, and all its words are used. Rows
+    without text or language are left out. None when no row is left.
     """
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -185,14 +184,16 @@ def train(
                 )
 
     counted = sample.select("lang", "text").mapInArrow(count, "lang string, word binary, n long")
-    rows = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word")
-    table = rows.limit(distinct_words).toPandas()
+    rows = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy("lang", "word")
+    table = rows.toPandas()
     if table.empty:
         return None
-    codes, words = table["word"].factorize()
-    counts = np.zeros((len(words), len(languages)))
-    counts[codes, np.searchsorted(languages, table["lang"])] = table["n"]
-    return fit_pieces(pieces, [bytes(w) for w in words], counts, languages)
+    # Languages do not depend on each other, so each is fitted on its own words.
+    models = []
+    for language in languages:
+        own = table[table["lang"] == language]
+        models.append(fit_pieces(pieces, [bytes(w) for w in own["word"]], own["n"].to_numpy(float)[:, None], [language]))
+    return LanguageModel(languages, models[0].keys, np.hstack([m.p for m in models]))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
