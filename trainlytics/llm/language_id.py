@@ -6,7 +6,7 @@ of their probabilities, found by the forward algorithm; a text's is the product
 over its words. The likeliest language wins.
 
 Pieces and words are compared as lower-case letters; digits and ASCII
-punctuation part words. Words over 32 bytes are scored in stretches of 32 bytes.
+punctuation part words. Words over 64 bytes are scored in stretches of 64 bytes.
 Texts that are NULL or hold no letter are ``und`` with score 0. Equal texts get
 equal results; a tie goes to the language first in alphabetical order.
 """
@@ -36,8 +36,8 @@ from trainlytics.llm.words import (
 
 UNDETERMINED = "und"
 LETTERS = byte_set(range(ord("a"), ord("z") + 1), range(0x80, 0x100))
-STRETCH = 32
-LONGEST_PIECE = 10
+#: Holds the longest pieces that SentencePiece makes by default, 16 letters of up to 4 bytes.
+STRETCH = 64
 #: Probability of a byte that no known piece covers.
 UNKNOWN = 1e-7
 
@@ -55,7 +55,7 @@ def load_pieces(path: str) -> list[bytes]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size())}
-    return sorted(b for p in found if p.isalpha() and len(b := p.encode()) <= LONGEST_PIECE)
+    return sorted(p.encode() for p in found if p.isalpha())
 
 
 def _hash(piece: bytes) -> int:
@@ -64,11 +64,15 @@ def _hash(piece: bytes) -> int:
 
 @dataclass
 class LanguageModel:
-    """``keys``: sorted piece hashes; ``p[i + 1, l]``: probability of piece ``i`` in language ``l``; row 0: no piece."""
+    """``keys``: sorted piece hashes; ``p[i + 1, l]``: probability of piece ``i`` in language ``l``; row 0: no piece.
+
+    ``longest`` is the length of the longest piece in bytes.
+    """
 
     languages: list[str]
     keys: np.ndarray
     p: np.ndarray
+    longest: int
 
     def pieces(self, codes: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """For words of one length, the row in ``p`` of each stretch from byte s to byte e."""
@@ -77,7 +81,7 @@ class LanguageModel:
         np.cumsum((codes * _UP[:length]).T, axis=0, out=total[1:])
         out = {}
         for e in range(1, length + 1):
-            for s in range(max(0, e - LONGEST_PIECE), e):
+            for s in range(max(0, e - self.longest), e):
                 key = (total[e] - total[s]) * _DOWN[s]
                 at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
                 row = np.where(self.keys[at] == key, at + 1, 0)
@@ -123,8 +127,10 @@ def fit_pieces(
     pieces: list[bytes], words: list[bytes], counts: np.ndarray, languages: list[str], rounds: int = 2
 ) -> LanguageModel:
     """Piece probabilities by expectation maximisation over word counts (a row per word, a column per language)."""
+    # A piece longer than a stretch stands in none.
+    pieces = [p for p in pieces if len(p) <= STRETCH]
     keys = np.unique(np.array([_hash(p) for p in pieces], np.uint64))
-    model = LanguageModel(languages, keys, np.full((len(keys) + 1, len(languages)), 1 / len(keys)))
+    model = LanguageModel(languages, keys, np.full((len(keys) + 1, len(languages)), 1 / len(keys)), max(map(len, pieces)))
     data = np.frombuffer(b"".join(words), np.uint8)
     end = np.cumsum([len(w) for w in words])
     start = end - [len(w) for w in words]
@@ -193,7 +199,7 @@ def train(
     for language in languages:
         own = table[table["lang"] == language]
         models.append(fit_pieces(pieces, [bytes(w) for w in own["word"]], own["n"].to_numpy(float)[:, None], [language]))
-    return LanguageModel(languages, models[0].keys, np.hstack([m.p for m in models]))
+    return LanguageModel(languages, models[0].keys, np.hstack([m.p for m in models]), models[0].longest)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
