@@ -40,6 +40,9 @@ LETTERS = byte_set(range(ord("a"), ord("z") + 1), range(0x80, 0x100))
 STRETCH = 64
 #: Probability of a byte that no known piece covers.
 UNKNOWN = 1e-7
+#: Each byte of a segmentation counts this factor more, taken off again in the end. It lies midway between certain
+#: and unknown bytes, so that a whole stretch of either kind stays within a double's range.
+LIFT = UNKNOWN**-0.5
 
 OUTPUT = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
@@ -90,12 +93,12 @@ class LanguageModel:
         return out
 
     def step(self, row: np.ndarray, size: int) -> np.ndarray:
-        """Probabilities of pieces; a single unknown byte has a small one."""
+        """Lifted probabilities of pieces; a single unknown byte has a small one."""
         p = self.p[row]
-        return np.maximum(p, UNKNOWN) if size == 1 else p
+        return (np.maximum(p, UNKNOWN) if size == 1 else p) * LIFT**size
 
     def forward(self, pieces: dict[tuple[int, int], np.ndarray], length: int, n: int) -> np.ndarray:
-        """Sums over all segmentations of the first bytes of each word: [bytes, word, language]."""
+        """Lifted sums over all segmentations of the first bytes of each word: [bytes, word, language]."""
         alpha = np.zeros((length + 1, n, len(self.languages)))
         alpha[0] = 1
         for (s, e), row in pieces.items():
@@ -107,7 +110,7 @@ class LanguageModel:
         out = np.zeros((len(positions), len(self.languages)))
         for of, codes in stretches(words.data, words.start[positions], words.end[positions]):
             alpha = self.forward(self.pieces(codes), codes.shape[1], len(codes))
-            np.add.at(out, of, np.log(alpha[-1]))
+            np.add.at(out, of, np.log(alpha[-1]) - codes.shape[1] * np.log(LIFT))
         return out
 
 
@@ -169,7 +172,8 @@ def train(
     languages = sorted(r["lang"] for r in share.select("lang").collect())
     if not languages:
         return None
-    sample = labelled.join(share, "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # One row a language, so the texts stay where they are.
+    sample = labelled.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
 
     def count(batches):
         for batch in batches:
