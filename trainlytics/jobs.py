@@ -16,6 +16,7 @@ from trainlytics.operators import (
     coverage,
     features,
     hierarchy,
+    history,
     joins,
     model,
     quality,
@@ -136,6 +137,18 @@ def skill_coverage_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).coverage_mart()
 
 
+def coverage_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage as it stood at the end of each month, for trends."""
+    layers = Layers(spark, data_dir)
+    return history.coverage_as_of(layers.completions, layers.courses, layers.employees)
+
+
+def enrolment_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enrolment, the learner's earlier record on other skills, and whether it was finished."""
+    layers = Layers(spark, data_dir)
+    return history.enrolment_history(layers.completions, layers.courses, layers.employees)
+
+
 def department_summary_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department from events: learners, completed events, mean score."""
     layers = Layers(spark, data_dir)
