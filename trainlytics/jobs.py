@@ -15,10 +15,13 @@ from trainlytics.operators import (
     cleansing,
     coverage,
     features,
+    forward_model,
     hierarchy,
     history,
     joins,
     model,
+    organisation,
+    outreach,
     quality,
     reports,
     skill_model,
@@ -305,6 +308,12 @@ def manager_team_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.manager_team_coverage(layers.employees, layers.coverage())
 
 
+def manager_org_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager: everyone below at any depth, and the skills they completed."""
+    layers = Layers(spark, data_dir)
+    return organisation.manager_org_coverage(layers.employees, layers.coverage())
+
+
 def safety_training_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department: employees who completed workplace safety."""
     layers = Layers(spark, data_dir)
@@ -480,6 +489,20 @@ def skill_gap_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def manager_outreach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager, their people's required skill gaps in order of likely success, each with a course."""
+    layers = Layers(spark, data_dir)
+    effectiveness = reports.course_effectiveness(layers.completions, layers.courses)
+    gaps = materialize(skill_gap_scoring(spark, data_dir))
+    return outreach.manager_outreach_plan(gaps, layers.employees, layers.courses, effectiveness)
+
+
+def forward_propensity_run(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Learns from earlier enrolments who will finish, tests on later ones, and saves the model in ``store`` (a new folder if not given)."""
+    rows = enrolment_history_features(spark, data_dir)
+    return forward_model.run(spark, rows, store or work_dir(spark, "forward-model")).metrics
+
+
 # ------------------------------------------------------------- batch plans
 
 
