@@ -48,11 +48,43 @@ def test_daily_refresh_skips_training_on_failed_contracts(spark, tmp_path):
         spark, RawTables(spark, data_dir("sf0.001")), str(tmp_path / "daily"), str(tmp_path / "model"), prefix="t1_"
     )
     tables = {r["table"] for r in run.tables.collect()}
-    assert not run.trained and run.skipped_reason
+    assert not run.trained and run.failed and run.reason
     assert "employee_features" not in tables
     assert {"employees", "employee_skill_coverage", "fct_employee_skill_coverage", "stg_completions"} <= tables
 
 
+def test_stages_after_a_failure():
+    def broken():
+        raise RuntimeError("made up for the test")
+
+    def ended(steps):
+        return [(s.status, s.failed_tests, s.blocked_by) for s in refresh.run_stages(steps, only_when_all_passed=("train",))]
+
+    fine, two_failed = (lambda: 0), (lambda: 2)
+    assert ended({"a": fine, "train": fine}) == [("succeeded", 0, None)] * 2
+    assert ended({"a": two_failed, "b": fine, "train": fine}) == [("failed", 2, None), ("succeeded", 0, None), ("skipped", 0, "a")]
+    assert ended({"a": two_failed, "b": broken, "c": fine, "train": fine}) == [
+        ("failed", 2, None), ("failed", 0, None), ("skipped", 0, "a"), ("skipped", 0, "a"),
+    ]
+
+
+def test_the_command_line_tells_of_a_failed_run(tmp_path, monkeypatch, capsys, spark):
+    from trainlytics import __main__ as command
+    from trainlytics import session
+
+    monkeypatch.setattr(session, "build_session", lambda master: spark)
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    out = str(tmp_path / "status")
+    assert command.main(["daily_run_status", data_dir("sf0.001"), out, "--master", "local[2]"]) == 1
+    assert "contracts failed" in capsys.readouterr().err
+    stages = [tuple(r) for r in spark.read.parquet(out).orderBy("position").collect()]
+    assert [s[1:3] for s in stages] == [
+        ("source_tests", "failed"), ("clean_layer", "succeeded"), ("reporting_layer", "succeeded"), ("marts", "succeeded"),
+        ("mart_tests", "failed"), ("model_training", "skipped"),
+    ]
+    assert stages[-1][4] == "source_tests" and stages[0][3] > 0
+
+
 def _contract_clean_copy(spark, folder: str, out: str) -> str:
     """Writes a copy of the raw tables trimmed so that all fifteen contracts pass."""
     raw = RawTables(spark, folder)
@@ -80,7 +112,7 @@ def test_daily_refresh_trains_when_contracts_pass(spark, tmp_path):
     run = refresh.daily_refresh(
         spark, RawTables(spark, folder), str(tmp_path / "daily"), str(tmp_path / "model"), prefix="t2_"
     )
-    assert run.trained, run.skipped_reason
+    assert run.trained and not run.failed, run.reason
     counts = {r["table"]: r["rows"] for r in run.tables.collect()}
     assert counts["employee_features"] > 0
     assert os.path.isdir(str(tmp_path / "model"))

@@ -2,6 +2,8 @@
 
     python -m trainlytics <job> <raw folder> <output path> [--format parquet|csv] [--store folder] [--master local[*]]
     python -m trainlytics --list
+
+The exit code is 1 when the job reports a failure, such as failed data contracts; its result is stored all the same.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     options = {"store": args.store} if args.store else {}
     if options and "store" not in inspect.signature(known[args.job]).parameters:
         parser.error(f"{args.job} keeps nothing in a lasting folder")
+    failures: list[str] = []
+    if "on_failure" in inspect.signature(known[args.job]).parameters:
+        options["on_failure"] = failures.append
 
     from pyspark.sql import SparkSession
 
@@ -65,7 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         layers.ensure_replaceable(spark, args.output)
         result.write.mode("overwrite").parquet(args.output)
     spark.stop()
-    return 0
+    for reason in failures:
+        print(f"{args.job} failed: {reason}", file=sys.stderr)
+    return 1 if failures else 0
 
 
 if __name__ == "__main__":

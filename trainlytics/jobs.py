@@ -7,6 +7,8 @@ whole raw tables, so its work grows with them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -523,19 +525,42 @@ def refresh_to_store(spark: SparkSession, data_dir: str, store: str | None = Non
     return refresh.refresh_to_store(spark, RawTables(spark, data_dir), store or work_dir(spark, "store"))
 
 
-def marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging views, the two marts and their contract tests; relation sizes."""
-    return refresh.marts_build(spark, RawTables(spark, data_dir), work_dir(spark, "marts")).relations
+def marts_build(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None = None) -> DataFrame:
+    """Staging views, the two marts and their contract tests; relation sizes.
+
+    ``on_failure`` gets the failed tests, if any.
+    """
+    built = refresh.marts_build(spark, RawTables(spark, data_dir), work_dir(spark, "marts"))
+    if built.failures and on_failure:
+        on_failure(f"contracts failed: {refresh.failure_text(built.failures)}")
+    return built.relations
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily run; training only when every contract passes."""
+def _daily_run(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None) -> refresh.DailyRun:
     run = refresh.daily_refresh(
         spark, RawTables(spark, data_dir), work_dir(spark, "daily"), work_dir(spark, "propensity-model")
     )
+    if run.failed and on_failure:
+        on_failure(run.reason)
+    return run
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None = None) -> DataFrame:
+    """The whole daily run; training only when every contract passes.
+
+    ``on_failure`` gets the reason if the run failed. Without it, a stage that broke off raises its error in the end.
+    """
+    run = _daily_run(spark, data_dir, on_failure)
+    if run.error and not on_failure:
+        raise run.error
     return run.tables
 
 
+def daily_run_status(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None = None) -> DataFrame:
+    """Runs the daily stages and tells how each ended and what blocked it."""
+    return _daily_run(spark, data_dir, on_failure).status(spark)
+
+
 def coverage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports coverage as header CSV and returns the rows read back."""
     path = work_dir(spark, "coverage-csv")
@@ -714,9 +739,9 @@ def join_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return joins.with_courses(layers_.completions, layers_.courses)
 
 
-def refresh_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_pipeline(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None = None) -> DataFrame:
     """The end-to-end refresh; the same job as the daily run."""
-    return daily_refresh(spark, data_dir)
+    return daily_refresh(spark, data_dir, on_failure)
 
 
 def department_learner_sketches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ keeps every plan short and lets a lost executor recompute from files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,15 +133,22 @@ class MartsBuild:
         return not self.failures
 
 
-def marts_build(spark: SparkSession, raw: RawTables, out_dir: str, prefix: str = "") -> MartsBuild:
-    """Source tests, staging views, the two mart tables, then mart tests.
+def _stored_checks(spark: SparkSession, checks: DataFrame, out_dir: str, name: str) -> tuple[DataFrame, list]:
+    """The check results as stored in ``out_dir``, and those that failed."""
+    stored = spark.read.parquet(layers.write_layer(checks, out_dir, name))
+    failures = quality.failed_checks(stored)
+    for failure in failures:
+        log.warning("contract failed: %s.%s %s (%d failures)", *failure)
+    return stored, failures
 
-    Relations are built and listed even when a test fails; the failures mark
-    the build as failed. ``prefix`` namespaces the view and table names.
-    """
-    source_checks = layers.write_layer(
-        quality.source_contract_checks(raw.employees, raw.courses, raw.completions), out_dir, "source_checks"
-    )
+
+def run_source_checks(spark: SparkSession, raw: RawTables, out_dir: str) -> tuple[DataFrame, list]:
+    """The tests on the raw extracts, stored, and those that failed."""
+    return _stored_checks(spark, quality.source_contract_checks(raw.employees, raw.courses, raw.completions), out_dir, "source_checks")
+
+
+def publish_marts(spark: SparkSession, raw: RawTables, out_dir: str, prefix: str = "") -> DataFrame:
+    """Publishes the staging views and rebuilds the two mart tables; returns one row per relation with its size."""
     staged = {
         "stg_employees": cleansing.stage_employees(raw.employees),
         "stg_courses": cleansing.stage_courses(raw.courses),
@@ -148,59 +156,145 @@ def marts_build(spark: SparkSession, raw: RawTables, out_dir: str, prefix: str =
     }
     for name, df in staged.items():
         layers.publish_view(df, prefix + name)
-    mart = spark.table(prefix + "stg_completions")
-    fct = coverage.skill_coverage_mart(mart, spark.table(prefix + "stg_courses"), spark.table(prefix + "stg_employees"))
+    fct = coverage.skill_coverage_mart(*(spark.table(prefix + n) for n in ("stg_completions", "stg_courses", "stg_employees")))
     layers.publish_table(fct, prefix + quality.COVERAGE_MART, layers.layer_path(out_dir, quality.COVERAGE_MART))
-    stored_fct = spark.table(prefix + quality.COVERAGE_MART)
-    rpt = coverage.department_summary_skills(stored_fct)
+    rpt = coverage.department_summary_skills(spark.table(prefix + quality.COVERAGE_MART))
     layers.publish_table(rpt, prefix + quality.DEPARTMENT_MART, layers.layer_path(out_dir, quality.DEPARTMENT_MART))
-    stored_rpt = spark.table(prefix + quality.DEPARTMENT_MART)
-    mart_checks = layers.write_layer(quality.mart_contract_checks(stored_fct, stored_rpt), out_dir, "mart_checks")
-
-    checks = spark.read.parquet(source_checks).unionByName(spark.read.parquet(mart_checks))
-    failures = quality.failed_checks(checks)
-    for failure in failures:
-        log.warning("contract failed: %s.%s %s (%d failures)", *failure)
     relations = [(name, "view", spark.table(prefix + name).count()) for name in STAGING_VIEWS]
     relations += [(name, "table", spark.table(prefix + name).count()) for name in MART_TABLES]
-    return MartsBuild(
-        spark.createDataFrame(relations, "relation string, kind string, rows bigint"),
-        spark.read.parquet(source_checks),
-        spark.read.parquet(mart_checks),
-        failures,
-    )
+    return spark.createDataFrame(relations, "relation string, kind string, rows bigint")
+
+
+def run_mart_checks(spark: SparkSession, out_dir: str, prefix: str = "") -> tuple[DataFrame, list]:
+    """The tests on the published marts, stored, and those that failed."""
+    marts = (spark.table(prefix + name) for name in (quality.COVERAGE_MART, quality.DEPARTMENT_MART))
+    return _stored_checks(spark, quality.mart_contract_checks(*marts), out_dir, "mart_checks")
+
+
+def marts_build(spark: SparkSession, raw: RawTables, out_dir: str, prefix: str = "") -> MartsBuild:
+    """Source tests, staging views, the two mart tables, then mart tests.
+
+    Relations are built and listed even when a test fails; the failures mark
+    the build as failed. ``prefix`` namespaces the view and table names.
+    """
+    source_checks, source_failures = run_source_checks(spark, raw, out_dir)
+    relations = publish_marts(spark, raw, out_dir, prefix)
+    mart_checks, mart_failures = run_mart_checks(spark, out_dir, prefix)
+    return MartsBuild(relations, source_checks, mart_checks, source_failures + mart_failures)
+
+
+def failure_text(failures: list) -> str:
+    """Failed tests in one line."""
+    return "; ".join(f"{t}.{c} {test}: {n} failures" for t, c, test, n in failures)
 
 
 # ----------------------------------------------------------------- daily run
 
+SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
+
+
+@dataclass
+class Stage:
+    """How one stage of a run ended."""
+
+    name: str
+    status: str
+    failed_tests: int = 0
+    blocked_by: str | None = None
+    error: Exception | None = None
+
+
+def run_stages(steps: dict[str, Callable[[], int]], only_when_all_passed: tuple[str, ...] = ()) -> list[Stage]:
+    """Runs the steps in order; each returns how many of its tests failed.
+
+    A step that raises ends the run: all later ones are skipped. Failed tests skip only the stages named in ``only_when_all_passed``.
+    """
+    stages: list[Stage] = []
+    for name, step in steps.items():
+        failed = next((s for s in stages if s.status == FAILED), None)
+        if failed and (name in only_when_all_passed or any(s.error for s in stages)):
+            stages.append(Stage(name, SKIPPED, blocked_by=failed.name))
+            log.error("%s skipped: %s failed", name, failed.name)
+            continue
+        try:
+            failed_tests = step()
+        except Exception as error:
+            log.exception("%s failed", name)
+            stages.append(Stage(name, FAILED, error=error))
+        else:
+            stages.append(Stage(name, FAILED if failed_tests else SUCCEEDED, failed_tests))
+    return stages
+
 
 @dataclass
 class DailyRun:
+    """What a daily run produced. ``tables`` and ``checks`` cover the stages that ran."""
+
+    stages: list[Stage]
     tables: DataFrame
-    checks: DataFrame
-    trained: bool
-    skipped_reason: str | None = None
+    checks: DataFrame | None = None
+    failures: list = field(default_factory=list)
     metrics: DataFrame | None = None
 
+    @property
+    def failed(self) -> bool:
+        return any(s.status == FAILED for s in self.stages)
+
+    @property
+    def trained(self) -> bool:
+        return self.stages[-1].status == SUCCEEDED
+
+    @property
+    def error(self) -> Exception | None:
+        return next((s.error for s in self.stages if s.error), None)
+
+    @property
+    def reason(self) -> str | None:
+        """Why the run failed, None if it did not."""
+        parts = [f"{s.name} failed: {s.error}" for s in self.stages if s.error]
+        if self.failures:
+            parts.append(f"contracts failed: {failure_text(self.failures)}")
+        return "; ".join(parts) or None
+
+    def status(self, spark: SparkSession) -> DataFrame:
+        """One row per stage, in order."""
+        rows = [(i + 1, s.name, s.status, s.failed_tests, s.blocked_by) for i, s in enumerate(self.stages)]
+        return spark.createDataFrame(rows, "position int, stage string, status string, failed_tests bigint, blocked_by string")
+
 
 def daily_refresh(spark: SparkSession, raw: RawTables, out_dir: str, model_path: str, prefix: str = "") -> DailyRun:
     """Source tests, clean layer, reporting layer, marts with their tests, and
-    the model only when all fifteen tests pass. Returns row counts per table."""
-    silver_dir = layers.layer_path(out_dir, "silver")
-    gold_dir = layers.layer_path(out_dir, "gold")
-    marts_dir = layers.layer_path(out_dir, "marts")
-    source_checks = quality.source_contract_checks(raw.employees, raw.courses, raw.completions)
-    source_failures = quality.failed_checks(source_checks)
-    silver = silver_refresh(spark, raw, silver_dir)
-    gold = gold_refresh(spark, CleanTables.read(spark, silver_dir), gold_dir)
-    marts = marts_build(spark, raw, marts_dir, prefix)
-    counts = silver.unionByName(gold).unionByName(marts.relations.select(F.col("relation").alias("table"), "rows"))
-    checks = marts.source_checks.unionByName(marts.mart_checks)
-    failures = source_failures + [f for f in marts.failures if f not in source_failures]
-    if failures:
-        reason = "; ".join(f"{t}.{c} {test}: {n} failures" for t, c, test, n in failures)
-        log.error("training skipped, contracts failed: %s", reason)
-        return DailyRun(counts, checks, False, reason)
-    run = training.run(spark, layers.read_layer(spark, gold_dir, "employee_skill_coverage"), model_path)
-    counts = counts.unionByName(_counts(spark, [("employee_features", run.feature_rows)]))
-    return DailyRun(counts, checks, True, None, run.metrics)
+    the model only when all fifteen tests pass. Never raises for a failed stage: look at the run's ``failed``."""
+    silver_dir, gold_dir, marts_dir = (layers.layer_path(out_dir, n) for n in ("silver", "gold", "marts"))
+    run = DailyRun([], _counts(spark, []))
+
+    def add_tables(counts: DataFrame) -> int:
+        run.tables = run.tables.unionByName(counts)
+        return 0
+
+    def add_checks(found: tuple[DataFrame, list]) -> int:
+        run.checks = found[0] if run.checks is None else run.checks.unionByName(found[0])
+        run.failures += found[1]
+        return len(found[1])
+
+    def train() -> int:
+        trained = training.run(spark, layers.read_layer(spark, gold_dir, "employee_skill_coverage"), model_path)
+        run.metrics = trained.metrics
+        return add_tables(_counts(spark, [("employee_features", trained.feature_rows)]))
+
+    run.stages = run_stages(
+        {
+            "source_tests": lambda: add_checks(run_source_checks(spark, raw, marts_dir)),
+            "clean_layer": lambda: add_tables(silver_refresh(spark, raw, silver_dir)),
+            "reporting_layer": lambda: add_tables(gold_refresh(spark, CleanTables.read(spark, silver_dir), gold_dir)),
+            "marts": lambda: add_tables(
+                publish_marts(spark, raw, marts_dir, prefix).select(F.col("relation").alias("table"), "rows")
+            ),
+            "mart_tests": lambda: add_checks(run_mart_checks(spark, marts_dir, prefix)),
+            "model_training": train,
+        },
+        only_when_all_passed=("model_training",),
+    )
+    if run.failed:
+        log.error("daily run failed: %s", run.reason)
+    return run
