@@ -37,3 +37,11 @@ def test_saved_model_scores_other_employees(spark, tmp_path):
     assert len(rows) == jobs.employee_features(spark, data_dir("odd")).count()
     assert all(0 <= r["probability"] <= 1 and r["prediction"] == int(r["probability"] > 0.5) for r in rows)
     assert_same_rows(jobs.score_saved_model(spark, data_dir("odd"), saved), rows)
+
+
+def test_clean_jobs_store_their_quarantine(spark, tmp_path):
+    folder = data_dir("odd")
+    wanted = {r["table_name"]: r["count"] for r in jobs.quarantine_report(spark, folder).groupBy("table_name").count().collect()}
+    for job, table in ((jobs.clean_employees, "hris_employees"), (jobs.clean_courses, "course_catalog"), (jobs.clean_completions, "lms_completions")):
+        job(spark, folder, str(tmp_path / table))
+        assert spark.read.parquet(str(tmp_path / table / "quarantine")).count() == wanted[table] > 0

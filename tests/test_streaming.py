@@ -106,3 +106,27 @@ def test_stream_daily_and_monitor(spark, arrivals, tmp_path):
     replay = spark.createDataFrame(arrivals[PARTS - 1].to_pandas(), raw.completions.schema)
     monitor.apply(replay, PARTS - 1)
     assert {r["kind"]: r["rows"] for r in monitor.result().collect()} == before
+
+
+def test_jobs_resume_in_their_folder(spark, arrivals, tmp_path, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="arrivals-", dir=tmp_path)
+    for table in ("hris_employees", "course_catalog"):
+        os.symlink(os.path.join(data_dir("odd"), f"{table}.parquet"), os.path.join(folder, f"{table}.parquet"))
+    _write(folder, arrivals, 2)
+    store = {job: str(tmp_path / job.__name__) for job in (jobs.completions_stream_ingest, jobs.streaming_skill_coverage)}
+    for job, root in store.items():
+        job(spark, folder, root)
+    _write(folder, arrivals, PARTS)
+
+    # The jobs stop half-way through the next batch, after their first table was written.
+    def stopped(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(cleansing, "event_quarantine_rows", stopped)
+        broken.setattr("trainlytics.streaming.coverage.skill_measures", stopped)
+        for job, root in store.items():
+            with pytest.raises(Exception, match="made up for the test"):
+                job(spark, folder, root)
+    assert_same_rows(jobs.completions_stream_ingest(spark, folder, store[jobs.completions_stream_ingest]), jobs.stage_completions(spark, data_dir("odd")).collect())
+    assert_same_rows(jobs.streaming_skill_coverage(spark, folder, store[jobs.streaming_skill_coverage]), jobs.skill_coverage(spark, data_dir("odd")).collect())

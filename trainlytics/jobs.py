@@ -32,7 +32,7 @@ from trainlytics.operators import (
 from trainlytics.operators.materialize import materialize
 from trainlytics.plans import refresh, training
 from trainlytics.session import work_dir
-from trainlytics.sources import layers
+from trainlytics.sources import layers, versions
 from trainlytics.sources.raw import RawTables
 from trainlytics.streaming.coverage import CoverageMaintainer, batches_in_stored_order
 from trainlytics.streaming.daily import DailyCompletions
@@ -81,19 +81,30 @@ class Layers:
 # ------------------------------------------------------------- clean layer
 
 
-def clean_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned HR extract: one row per employee id."""
-    return Layers(spark, data_dir).employees
+def _set_aside(spark: SparkSession, refused: DataFrame, store: str | None) -> None:
+    """Stores the raw rows with unparseable values as the table ``quarantine`` in ``store`` (a new folder if not given)."""
+    layers.write_layer(refused, store or work_dir(spark, "quarantine"), "quarantine")
 
 
-def clean_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned course catalogue: one row per course id."""
-    return Layers(spark, data_dir).courses
+def clean_employees(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cleaned HR extract: one row per employee id; rows with an invalid date also go to the quarantine in ``store``."""
+    found = Layers(spark, data_dir)
+    _set_aside(spark, cleansing.employee_quarantine_rows(found.raw.employees), store)
+    return found.employees
 
 
-def clean_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned events: one row per event grain, typed and reconciled."""
-    return Layers(spark, data_dir).completions
+def clean_courses(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cleaned course catalogue: one row per course id; listings with invalid hours also go to the quarantine in ``store``."""
+    found = Layers(spark, data_dir)
+    _set_aside(spark, cleansing.course_quarantine_rows(found.raw.courses), store)
+    return found.courses
+
+
+def clean_completions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Cleaned events: one row per event grain, typed and reconciled; rows with an invalid date go to the quarantine in ``store``."""
+    found = Layers(spark, data_dir)
+    _set_aside(spark, cleansing.event_quarantine_rows(found.raw.completions), store)
+    return found.completions
 
 
 def stage_employees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +117,11 @@ def stage_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).stg_courses
 
 
-def stage_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging view of events: exact redeliveries removed, then typed."""
-    return Layers(spark, data_dir).stg_completions
+def stage_completions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Staging view of events: exact redeliveries removed, then typed; rows with an invalid date go to the quarantine in ``store``."""
+    found = Layers(spark, data_dir)
+    _set_aside(spark, cleansing.event_quarantine_rows(found.raw.completions), store)
+    return found.stg_completions
 
 
 def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,6 +538,16 @@ def refresh_to_store(spark: SparkSession, data_dir: str, store: str | None = Non
     return refresh.refresh_to_store(spark, RawTables(spark, data_dir), store or work_dir(spark, "store"))
 
 
+def published_report_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publishes both reporting tables anew for each year of events in ``store`` (a new folder if not given).
+
+    Returns the department summaries of all versions, as readers see them.
+    """
+    store = store or work_dir(spark, "reports")
+    refresh.publish_yearly_reports(spark, RawTables(spark, data_dir), store)
+    return versions.read_all_versions(spark, store, "department_training_summary")
+
+
 def marts_build(spark: SparkSession, data_dir: str, on_failure: Callable[[str], None] | None = None) -> DataFrame:
     """Staging views, the two marts and their contract tests; relation sizes.
 
@@ -571,13 +594,12 @@ def coverage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------- incremental and streaming
 
 
-def _stream_root(spark: SparkSession, purpose: str) -> str:
-    return work_dir(spark, purpose)
+# Each stream keeps its progress and its tables in one folder. Given the same ``store`` again, it goes on where it stopped.
 
 
-def completions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def completions_stream_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Streams the event table into an append-only clean event table."""
-    ingest = CompletionsIngest(spark, _stream_root(spark, "completions-ingest"))
+    ingest = CompletionsIngest(spark, store or work_dir(spark, "completions-ingest"))
     ingest.run(event_stream(spark, data_dir))
     return ingest.clean_events()
 
@@ -585,33 +607,33 @@ def completions_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Merges the event table into stored coverage in stored-order batches."""
     layers_ = Layers(spark, data_dir)
-    maintainer = CoverageMaintainer(spark, _stream_root(spark, "coverage-merge"), layers_.courses, layers_.employees)
+    maintainer = CoverageMaintainer(spark, work_dir(spark, "coverage-merge"), layers_.courses, layers_.employees)
     tagged = batches_in_stored_order(layers_.raw.completions, batches)
     for b in range(batches):
         maintainer.apply(tagged.where(F.col("batch") == b).drop("batch"))
     return maintainer.result()
 
 
-def streaming_skill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_skill_coverage(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Coverage maintained by a streaming query over the event files."""
     layers_ = Layers(spark, data_dir)
-    root = _stream_root(spark, "coverage-stream")
+    root = store or work_dir(spark, "coverage-stream")
     maintainer = CoverageMaintainer(spark, root, layers_.courses, layers_.employees)
     drain(run_batches(event_stream(spark, data_dir), lambda b, _: maintainer.apply(b), f"{root}/_checkpoint"))
     return maintainer.result()
 
 
-def streaming_daily_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_completions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per completion day and skill, completions and learners from the stream."""
-    root = _stream_root(spark, "daily-completions")
+    root = store or work_dir(spark, "daily-completions")
     daily = DailyCompletions(spark, root, Layers(spark, data_dir).courses)
     drain(run_batches(event_stream(spark, data_dir), lambda b, _: daily.apply(b), f"{root}/_checkpoint"))
     return daily.result()
 
 
-def streaming_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_quality_monitor(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running counts of bad event rows by kind from the stream."""
-    root = _stream_root(spark, "quality-monitor")
+    root = store or work_dir(spark, "quality-monitor")
     monitor = QualityMonitor(spark, root)
     drain(run_batches(event_stream(spark, data_dir), monitor.apply, f"{root}/_checkpoint"))
     return monitor.result()

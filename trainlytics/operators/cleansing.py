@@ -12,7 +12,7 @@ Both apply the same parsing rules from :mod:`trainlytics.functions`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainlytics.functions.columns import (
@@ -223,25 +223,30 @@ def reconciled_status_rows(raw: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- quarantine
 
 
+def _refused(raw: DataFrame, table: str, key: str, column: str, is_bad: Column, reason: str) -> DataFrame:
+    return raw.where(is_bad).select(
+        F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.lit(reason).alias("reason"), F.col(column).alias("raw_value")
+    )
+
+
+def employee_quarantine_rows(raw_employees: DataFrame) -> DataFrame:
+    """Raw HR rows with an invalid hire date."""
+    return _refused(raw_employees, "hris_employees", "employee_id", "hire_date", is_bad_date("hire_date"), "bad_hire_date")
+
+
+def course_quarantine_rows(raw_courses: DataFrame) -> DataFrame:
+    """Raw course listings whose hours are no whole number."""
+    return _refused(raw_courses, "course_catalog", "course_id", "estimated_hours", is_bad_hours("estimated_hours"), "bad_hours")
+
+
 def quarantine_rows(raw_employees: DataFrame, raw_courses: DataFrame, raw_events: DataFrame) -> DataFrame:
     """Raw rows holding a non-blank value that fails its parse rule, with a reason.
 
     One row per failing value and raw row, repeats included: an event whose two
     dates both fail appears twice. record_id is the row's id as sent.
     """
-    emp = raw_employees.where(is_bad_date("hire_date")).select(
-        F.lit("hris_employees").alias("table_name"),
-        F.col("employee_id").alias("record_id"),
-        F.lit("bad_hire_date").alias("reason"),
-        F.col("hire_date").alias("raw_value"),
-    )
-    crs = raw_courses.where(is_bad_hours("estimated_hours")).select(
-        F.lit("course_catalog").alias("table_name"),
-        F.col("course_id").alias("record_id"),
-        F.lit("bad_hours").alias("reason"),
-        F.col("estimated_hours").alias("raw_value"),
-    )
-    return emp.unionByName(crs).unionByName(event_quarantine_rows(raw_events))
+    found = employee_quarantine_rows(raw_employees).unionByName(course_quarantine_rows(raw_courses))
+    return found.unionByName(event_quarantine_rows(raw_events))
 
 
 def event_quarantine_rows(raw_events: DataFrame) -> DataFrame:

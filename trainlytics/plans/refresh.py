@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainlytics.operators import cleansing, coverage, quality
+from trainlytics.operators.materialize import materialize
 from trainlytics.plans import training
-from trainlytics.sources import layers
+from trainlytics.sources import layers, versions
 from trainlytics.sources.layers import COVERAGE_SCHEMA, DEPARTMENT_EVENTS_SCHEMA
 from trainlytics.sources.raw import RawTables
 
@@ -118,6 +119,22 @@ def refresh_to_store(spark: SparkSession, raw: RawTables, store: str) -> DataFra
     return _counts(spark, rows, key="location")
 
 
+def publish_yearly_reports(spark: SparkSession, raw: RawTables, store: str) -> None:
+    """For each year in which events were sent (UTC), publishes the reports on all events up to its end as that version.
+
+    Earlier versions stay as they are, and readers see the last complete one throughout.
+    """
+    year = F.year(F.to_utc_timestamp("event_ts", F.current_timezone()))
+    employees, courses = materialize(cleansing.clean_employees(raw.employees)), materialize(cleansing.clean_courses(raw.courses))
+    for (delivery,) in raw.completions.select(year.alias("year")).distinct().orderBy("year").collect():
+        clean = materialize(cleansing.clean_completions(raw.completions.where(year <= delivery)))
+        tables = {
+            "employee_skill_coverage": coverage.skill_coverage(clean, courses, employees),
+            "department_training_summary": coverage.department_summary_events(clean, employees),
+        }
+        versions.publish_version(spark, store, delivery, tables)
+
+
 # ---------------------------------------------------------------------- marts
 
 
