@@ -14,6 +14,11 @@ only prefixes are compared, and the longer the prefixes, the more they must shar
 3. Every class is first compared with the most typical holder of its rare
    shingles. That joins large groups of copies with one comparison a member. Then
    all remaining candidates that are not joined yet are compared.
+4. Many copies just below the similarity to each other would make very many such
+   candidates. Classes that meet in a shingle of many holders are therefore only
+   compared with the smallest of their group, and with each other where they share
+   a shingle that it lacks. Nothing is lost: of two sets that link and share nothing
+   else, each is at least as similar to the smallest one, so both link with that.
 
 Classes are known by a 64-bit hash of their set. Words are runs of characters other
 than ASCII white space, with A-Z in lower case; a text of fewer than five words is
@@ -38,6 +43,8 @@ SET_PER_MATCH = 10
 #: Expected candidates from which a prefix is lengthened, and the most shared shingles it may ask for.
 COSTLY = 64
 MOST_MATCHES = 16
+#: Holders of a prefix shingle up to which all of them are candidates of each other.
+FEW_HOLDERS = 8
 #: Groups of shingles for each shuffle partition.
 GROUPS_PER_PARTITION = 8
 #: Up to so many ids are sent to every task instead of shuffling the texts.
@@ -238,9 +245,12 @@ def link_classes(sets: DataFrame) -> DataFrame:
     joined = connected_components(links)
 
     part = prefix.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    apart = part.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    part = materialize(part.join(apart, "shingle"))
-    left, right = part.alias("l"), part.alias("r")
+    apart = part.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("holders"), F.min("key").alias("least")
+    )
+    part = materialize(part.join(apart.where("low <> high").drop("low", "high"), "shingle"))
+    few = part.where(F.col("holders") <= FEW_HOLDERS)
+    left, right = few.alias("l"), few.alias("r")
     possible = (
         (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.key") < F.col("r.key")) & (F.col("l.root") != F.col("r.root"))
         & (7 * F.least("l.shared", "r.shared") >= 3 * (F.col("l.n") + F.col("r.n")))
@@ -250,7 +260,48 @@ def link_classes(sets: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("common"), F.first(F.least("l.matches", "r.matches")).alias("matches"))
         .where("common >= matches").select("a", "b")
     )
-    return connected_components(links.unionByName(similar_pairs(pairs, sets)))
+    more_links, more_pairs = crowded_pairs(part.where(F.col("holders") > FEW_HOLDERS), sets)
+    found = similar_pairs(pairs.unionByName(more_pairs).distinct(), sets)
+    return connected_components(links.unionByName(more_links).unionByName(found))
+
+
+def _beyond_smallest(batches):
+    """(key, smallest, linked, front): whether a set links with its group's smallest, and the front of what that one lacks."""
+    for batch in _small(batches):
+        linked, fronts = [], []
+        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            own = np.setdiff1d(x, y, assume_unique=True)
+            both = len(x) - len(own)
+            linked.append(100 * both >= 75 * (len(x) + len(y) - both))
+            # A partner must share the rest of what similarity asks for outside the smallest set, at least one shingle.
+            fronts.append(own[: max(0, len(own) - max(1, least_shared(len(x)) - both) + 1)].view(np.int64))
+        columns = [batch.column("key"), batch.column("smallest"), pa.array(linked, pa.bool_()), pa.array(fronts, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "smallest", "linked", "front"])
+
+
+def crowded_pairs(part: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links with the smallest set of each group, and the pairs still to compare, of classes that meet in shingles of many holders."""
+    group = connected_components(part.select(F.col("key").alias("a"), F.col("least").alias("b")))
+    members = part.select("key", "n", "root").distinct().join(group.select(F.col("node").alias("key"), F.col("root").alias("group")), "key", "left")
+    members = materialize(members.withColumn("group", F.coalesce("group", "key")))
+    smallest = members.groupBy("group").agg(F.min(F.struct("n", "key"))["key"].alias("smallest"))
+    packed = sets.select("key", F.col("shingles").alias("x"))
+    compared = members.join(smallest, "group").select("key", "smallest").join(packed, "key").join(
+        packed.select(F.col("key").alias("smallest"), F.col("x").alias("y")), "smallest"
+    )
+    own = materialize(
+        compared.select("key", "smallest", "x", "y").mapInArrow(_beyond_smallest, "key long, smallest long, linked boolean, front array<long>")
+    )
+    rows = own.join(members, "key").select("smallest", F.explode("front").alias("shingle"), "key", "n", "linked", "root")
+    left, right = rows.alias("l"), rows.alias("r")
+    possible = (
+        (F.col("l.smallest") == F.col("r.smallest")) & (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.key") < F.col("r.key"))
+        & ~(F.col("l.linked") & F.col("r.linked")) & (F.col("l.root") != F.col("r.root"))
+        & (4 * F.least("l.n", "r.n") >= 3 * F.greatest("l.n", "r.n"))
+    )
+    pairs = left.join(right, possible).select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
+    return own.where("linked AND key <> smallest").select(F.col("key").alias("a"), F.col("smallest").alias("b")), pairs
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
