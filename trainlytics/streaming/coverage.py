@@ -1,15 +1,12 @@
 """Employee-skill coverage kept current batch by batch.
 
-Every row of one event grain (event id, learner, course, enrolment date) has
-the same enrolment date, so the maintained tables are partitioned by enrolment
-month and a batch only rewrites the months its events belong to, however long
-the history:
+Two append-only tables hold what is needed, so that a batch writes only rows of its own:
 
-* the clean event store: one survivor per grain, exactly as the clean layer
-  defines it (the survivor is a minimum, so merging a batch into a month and
-  replaying it give the same rows);
-* partial coverage: per (month, learner, skill) the four coverage measures of
-  that month's surviving events, recomputed for each touched month.
+* the event table: typed event rows, of which one survives per event grain (event id,
+  learner, course, enrolment date), exactly as the clean layer defines it;
+* partial coverage: per (enrolment month, learner, skill) the four coverage measures of
+  the surviving events. A batch adds new rows for the months of the learners that it
+  names, and the newest row of each key counts.
 
 The measures merge exactly across months (completed and best score by maximum,
 fastest by minimum, attempts by sum), so coverage is a grouped merge of the
@@ -29,7 +26,7 @@ from trainlytics.operators.coverage import COVERAGE_COLUMNS, merge_measures, ski
 from trainlytics.operators.joins import with_courses
 from trainlytics.operators.materialize import materialize
 from trainlytics.sources.layers import COVERAGE_SCHEMA
-from trainlytics.streaming.store import exists, merge_partitions, write_partitions
+from trainlytics.streaming.deltas import DeltaTable, latest
 
 MONTH = "enrol_month"
 
@@ -39,8 +36,8 @@ class CoverageMaintainer:
 
     def __init__(self, spark: SparkSession, root: str, courses: DataFrame, employees: DataFrame):
         self.spark = spark
-        self.events_path = os.path.join(root, "clean_events")
-        self.partials_path = os.path.join(root, "partial_coverage")
+        self.events = DeltaTable(spark, os.path.join(root, "events"), MONTH, cleansing.event_survivors)
+        self.partials = DeltaTable(spark, os.path.join(root, "partial_coverage"), MONTH, latest([MONTH, "employee_id", "skill"]))
         # Dimensions are read by every batch; store them once.
         self.courses = materialize(courses)
         self.employees = materialize(employees)
@@ -48,16 +45,16 @@ class CoverageMaintainer:
     def apply(self, raw_batch: DataFrame) -> None:
         """Merges one batch of raw event rows (any subset, in any order)."""
         typed = cleansing.typed_events(raw_batch).withColumn(MONTH, F.trunc("enrolled_date", "month"))
-        merged = merge_partitions(self.spark, self.events_path, typed, MONTH, combine=cleansing.event_survivors)
-        events = with_courses(cleansing.finish_events(merged), self.courses)
+        place, new = self.events.append(typed)
+        events = with_courses(cleansing.finish_events(self.events.related(new, [MONTH, "employee_id"])), self.courses)
         partials = events.groupBy(MONTH, "employee_id", "skill").agg(*skill_measures())
-        write_partitions(partials, self.partials_path, MONTH)
+        self.partials.append(partials.withColumn("as_of", F.lit(place)))
 
     def result(self) -> DataFrame:
         """Coverage over everything merged so far."""
-        if not exists(self.spark, self.partials_path):
+        partials = self.partials.read()
+        if partials is None:
             return self.spark.createDataFrame([], COVERAGE_SCHEMA)
-        partials = self.spark.read.parquet(self.partials_path)
         per_skill = partials.groupBy("employee_id", "skill").agg(*merge_measures())
         people = self.employees.select("employee_id", "department", "role_title")
         return per_skill.join(people, "employee_id", "left").select(*COVERAGE_COLUMNS)

@@ -1,10 +1,10 @@
 """Daily completions per skill, maintained from the event stream.
 
-Completed, dated event rows are stored once per raw-row identity (event id,
-emission time and a hash of the whole row), partitioned by completion month. A
-batch rewrites only the months it touches: the month's rows are merged and
-deduplicated, and the month's (day, skill) counts are recomputed from them, so
-events arriving weeks late update their own day and nothing is double counted.
+Completed, dated event rows are appended and count once per raw-row identity (event id,
+emission time and a hash of the whole row). A batch adds new (day, skill) counts for the
+days it touches, made from all rows of those days, and the newest count of each day and
+skill is valid. So events arriving weeks late update their own day and nothing is double
+counted.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from trainlytics.operators.coverage import is_completed
 from trainlytics.operators.joins import broadcast_if_small
 from trainlytics.operators.materialize import materialize
 from trainlytics.sources.raw import EVENT_COLUMNS
-from trainlytics.streaming.store import exists, merge_partitions, write_partitions
+from trainlytics.streaming.deltas import DeltaTable, latest
 
 IDENTITY = ["event_id", "event_ts", "row_hash"]
 
@@ -31,7 +31,7 @@ def row_identity(raw: DataFrame) -> DataFrame:
 
 
 def completed_rows(raw_batch: DataFrame, skills: DataFrame) -> DataFrame:
-    """Completed, dated rows of a raw batch with identity, skill and month."""
+    """Completed, dated rows of a raw batch with identity and skill."""
     typed = cleansing.typed_events(row_identity(raw_batch), keep=("event_ts", "row_hash"))
     finished = cleansing.finish_events(typed)
     done = finished.where(is_completed() & F.col("completed_date").isNotNull())
@@ -42,7 +42,6 @@ def completed_rows(raw_batch: DataFrame, skills: DataFrame) -> DataFrame:
         "employee_id",
         "completed_date",
         "skill",
-        F.trunc("completed_date", "month").alias("month"),
     )
 
 
@@ -51,22 +50,20 @@ class DailyCompletions:
 
     def __init__(self, spark: SparkSession, root: str, courses: DataFrame):
         self.spark = spark
-        self.rows_path = os.path.join(root, "completed_rows")
-        self.result_path = os.path.join(root, "daily")
+        self.rows = DeltaTable(spark, os.path.join(root, "completed_rows"), "completed_date", lambda df: df.dropDuplicates(IDENTITY))
+        self.counts = DeltaTable(spark, os.path.join(root, "daily"), "day", latest(["day", "skill"]))
         self.skills = materialize(courses.select("course_id", F.col("target_skill").alias("skill")))
 
     def apply(self, raw_batch: DataFrame) -> None:
-        rows = completed_rows(raw_batch, broadcast_if_small(self.skills))
-        merged = merge_partitions(
-            self.spark, self.rows_path, rows, "month", combine=lambda df: df.dropDuplicates(IDENTITY)
-        )
-        daily = merged.groupBy("month", F.col("completed_date").alias("day"), "skill").agg(
+        place, new = self.rows.append(completed_rows(raw_batch, broadcast_if_small(self.skills)))
+        daily = self.rows.related(new, ["completed_date"]).groupBy(F.col("completed_date").alias("day"), "skill").agg(
             F.count(F.lit(1)).alias("completions"),
             F.count_distinct("employee_id").alias("learners"),
         )
-        write_partitions(daily, self.result_path, "month")
+        self.counts.append(daily.withColumn("as_of", F.lit(place)))
 
     def result(self) -> DataFrame:
-        if not exists(self.spark, self.result_path):
+        counts = self.counts.read()
+        if counts is None:
             return self.spark.createDataFrame([], "day date, skill string, completions bigint, learners bigint")
-        return self.spark.read.parquet(self.result_path).select("day", "skill", "completions", "learners")
+        return counts.select("day", "skill", "completions", "learners")

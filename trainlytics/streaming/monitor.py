@@ -2,11 +2,10 @@
 
 Each micro-batch writes its own counts into its ``batch_id`` partition
 (overwritten on replay), and the running totals are the sum over partitions.
-Redeliveries need memory across batches: a store of row identities records the
-batch that first delivered each row. A redelivered copy carries its original's
-emission time, so the store is partitioned by emission date and a batch only
-rewrites the days its rows were emitted on, not the whole history. Merging
-keeps the smallest batch id per identity, so a replayed batch sees the same
+Redeliveries need memory across batches: an append-only table of row identities knows
+the batch that first delivered each row. A redelivered copy carries its original's
+emission time, so a batch looks up only the days its rows were emitted on, not the whole
+history. The smallest batch id per identity counts, so a replayed batch sees the same
 first deliveries as the original run and counts the same redeliveries.
 """
 
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from trainlytics.functions.columns import blank_to_null, is_bad_date, parse_score
 from trainlytics.streaming.daily import IDENTITY, row_identity
-from trainlytics.streaming.store import exists, merge_partitions, write_partitions
+from trainlytics.streaming.deltas import DeltaTable
+from trainlytics.streaming.store import exists, write_partitions
 
 KINDS = ["null_event_id", "blank_employee", "bad_date", "bad_score", "score_out_of_range", "redelivery"]
 
@@ -37,10 +37,15 @@ def kind_flags() -> dict[str, Column]:
     }
 
 
+def first_deliveries(seen: DataFrame) -> DataFrame:
+    """The first batch of each row identity."""
+    return seen.groupBy(*IDENTITY, "event_date").agg(F.min("first_batch").alias("first_batch"))
+
+
 class QualityMonitor:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.identities_path = os.path.join(root, "seen_rows")
+        self.seen = DeltaTable(spark, os.path.join(root, "seen_rows"), "event_date", first_deliveries)
         self.counts_path = os.path.join(root, "batch_counts")
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
@@ -50,14 +55,8 @@ class QualityMonitor:
             F.lit(batch_id).cast("bigint").alias("first_batch"),
             F.to_date("event_ts").alias("event_date"),
         )
-        merged = merge_partitions(
-            self.spark,
-            self.identities_path,
-            seen,
-            "event_date",
-            combine=lambda df: df.groupBy(*IDENTITY, "event_date").agg(F.min("first_batch").alias("first_batch")),
-        )
-        first_seen = merged.where(F.col("first_batch") == batch_id).count()
+        _, new = self.seen.append(seen)
+        first_seen = self.seen.related(new, ["event_date", *IDENTITY]).where(F.col("first_batch") == batch_id).count()
         flags = kind_flags()
         totals = ident.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(f).alias(k) for k, f in flags.items()])
         rows = F.array(

@@ -1,26 +1,18 @@
-"""Partitioned Parquet tables maintained batch by batch.
+"""Parquet tables with a partition for each batch, which a replay of the batch replaces.
 
-A maintained table is partitioned by a date column that every related row
-shares (an enrolment month, a completion month, an emission date). A new batch
-only rewrites the partitions it touches: their stored rows are read, combined
-with the batch, and written back with dynamic partition overwrite in the same
-job. Spark writes the new files to a staging folder and swaps the touched
-partitions only when the job commits, so the old files stay readable for every
-task, including retried ones. Because every combine step used here is
-idempotent (a minimum, a distinct, or a recomputation), replaying a batch after
-a failure leaves the table unchanged.
+Spark writes the new files to a staging folder and swaps the partitions only when the
+job commits, so the old files stay readable for every task, including retried ones.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trainlytics.sources.layers import ensure_replaceable
 
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,24 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def affected_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in a batch (at most the partition count)."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def read_partitions(spark: SparkSession, path: str, column: str, values: list, like: DataFrame) -> DataFrame:
-    """The stored rows of the given partitions, or an empty frame shaped like
-    ``like`` when nothing is stored yet."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], like.schema)
-    stored = spark.read.parquet(path)
-    non_null = [v for v in values if v is not None]
-    cond = F.col(column).isin(non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return stored.where(cond).select(*like.columns)
-
-
 def write_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replaces exactly the partitions present in ``df``."""
     ensure_replaceable(df.sparkSession, path, partition_column=column)
@@ -57,26 +31,3 @@ def write_partitions(df: DataFrame, path: str, column: str) -> None:
         .partitionBy(column)
         .parquet(path)
     )
-
-
-def merge_partitions(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    column: str,
-    combine: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merges ``batch`` into the stored table at ``path``.
-
-    ``combine`` receives the stored rows of the touched partitions plus the
-    batch and returns their new content (it must keep ``column``). Returns that
-    content, read back from the table, for follow-up steps on the same
-    partitions.
-    """
-    values = affected_values(batch, column)
-    if not values:
-        return batch
-    old = read_partitions(spark, path, column, values, batch)
-    write_partitions(combine(old.unionByName(batch)), path, column)
-    return read_partitions(spark, path, column, values, batch)
-
