@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from trainlytics.llm import neighbours, url_filter, warc
 
@@ -39,6 +40,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert (got[i]["record_type"], got[i]["refers_to"]) == (("response", None) if same == i else ("revisit", same))
 
 
+def test_reading_takes_time_in_proportion_and_notices_a_cut_archive():
+    records = [warc.record(i, None, f"<p>{i}</p>", None) for i in range(60_000)]
+    raw = b"".join(warc.archive_frames(records))
+    assert sum(1 for _ in warc.read_records(raw)) == len(records)
+    with pytest.raises(ValueError, match="ends within a record"):
+        list(warc.read_records(raw[:-3]))
+
+
 def test_neighbours_reach_their_recall_and_break_ties(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))

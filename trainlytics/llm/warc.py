@@ -31,6 +31,7 @@ from trainlytics.session import ensure_checkpoint_dir
 
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
+PART_BYTES = 16 << 10
 SKIPPABLE_DICTIONARY = 0x184D2A5D
 EMPTY_FRAME = "P*M\x18\x00\x00\x00\x00"
 #: Crawl time is not part of the input, so records carry a fixed one.
@@ -130,9 +131,15 @@ def read_records(raw: bytes):
         if raw[at + 1 : at + 4] == b"*M\x18" and 0x50 <= raw[at] <= 0x5F:
             at += 8 + struct.unpack_from("<I", raw, at + 4)[0]
             continue
-        one = decompressor.decompressobj()
-        content = one.decompress(memoryview(raw)[at:])
-        at = len(raw) - len(one.unused_data)
+        # The decoder copies what follows a record, so it gets bounded parts.
+        one, parts = decompressor.decompressobj(), []
+        while not one.eof:
+            if at >= len(raw):
+                raise ValueError("the archive ends within a record")
+            parts.append(one.decompress(raw[at : at + PART_BYTES]))
+            at += PART_BYTES
+        at = min(at, len(raw)) - len(one.unused_data)
+        content = b"".join(parts)
         head, _, block = content.partition(b"\r\n\r\n")
         headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         http, _, payload = block[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
