@@ -148,14 +148,17 @@ def with_secrets(docs: DataFrame, limits: dict[int, int], text: str = "text") ->
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every found secret in the text replaced by a mark; of an assignment only the value goes."""
-    marked = with_secrets(docs, discovery_limits(docs, text), text)
+    # The row is packed, so that its columns can have any names.
+    docs = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
+    marked = with_secrets(docs, discovery_limits(docs))
     values = F.transform(
         F.col("secrets"), lambda s: F.when(s["kind"] == "assign", F.regexp_extract(s["value"], ASSIGNMENT, 1)).otherwise(s["value"])
     )
     # Longer values first, since one can hold another.
     ordered = F.reverse(F.array_sort(F.transform(F.array_distinct(values), lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    clean = F.aggregate(ordered, F.col(text), lambda t, s: F.replace(t, s["v"], F.lit(REDACTED)))
-    return marked.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).select(*docs.columns)
+    clean = F.aggregate(ordered, F.col("text"), lambda t, s: F.replace(t, s["v"], F.lit(REDACTED)))
+    changed = F.when(F.size("secrets") > 0, F.col("row").withField(f"`{text}`", clean)).otherwise(F.col("row"))
+    return marked.select(changed.alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
