@@ -15,10 +15,12 @@ count once in the statistics and get equal results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainlytics.llm.spans import digest_text, find_spans, keep_spans, labelled
+from trainlytics.llm.spans import bind, digest_text, find_spans, keep_spans, labelled, replace_matches
 from trainlytics.operators.materialize import materialize
 
 # Possessive groups keep long runs of digits or letters in linear time.
@@ -49,28 +51,47 @@ def luhn_valid(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def _card_valid(value: Column) -> Column:
+    return F.when(F.length(_digits(value)).between(13, 19), luhn_valid(_digits(value))).otherwise(False)
+
+
+def _kinds(text: Column) -> list[tuple[str, str, Callable[[Column], Column], Column]]:
+    """Each protected kind: its name, its pattern, whether a match is valid, and whether ``text`` can hold one."""
+    has_digit = F.regexp_like(text, F.lit("[0-9]"))
+    return [
+        ("email", EMAIL, lambda v: F.lit(True), F.contains(text, F.lit("@"))),
+        ("ip", IP_ADDRESS, lambda v: v.rlike(IP_IN_RANGE), has_digit),
+        ("card", CARD, _card_valid, has_digit),
+        ("phone", PHONE, lambda v: F.length(_digits(v)).between(9, 15), F.contains(text, F.lit("+"))),
+    ]
+
+
 def protected_spans(text: Column) -> Column:
     """Spans of the protected kinds, ordered by kind and start."""
-    has_digit = F.regexp_like(text, F.lit("[0-9]"))
+    return F.concat(*[
+        labelled(keep_spans(find_spans(text, pattern, possible), valid), order, kind)
+        for order, (kind, pattern, valid, possible) in enumerate(_kinds(text))
+    ])
 
-    def card(value: Column) -> Column:
-        return F.when(F.length(_digits(value)).between(13, 19), luhn_valid(_digits(value))).otherwise(False)
 
-    return F.concat(
-        labelled(find_spans(text, EMAIL, F.contains(text, F.lit("@"))), 0, "email"),
-        labelled(keep_spans(find_spans(text, IP_ADDRESS, has_digit), lambda v: v.rlike(IP_IN_RANGE)), 1, "ip"),
-        labelled(keep_spans(find_spans(text, CARD, has_digit), card), 2, "card"),
-        labelled(keep_spans(find_spans(text, PHONE, F.contains(text, F.lit("+"))), lambda v: F.length(_digits(v)).between(9, 15)), 3, "phone"),
-    )
+def replace_protected(text: Column, mark: Callable[[str, Column], Column], first: int = 0) -> Column:
+    """The text with each protected value replaced by ``mark`` of its kind and itself.
 
+    One kind after the other, from the ``first``, is sought in the text that the one before it left.
+    """
+    def replace(t: Column) -> Column:
+        kinds = _kinds(t)
+        if first == len(kinds):
+            return t
+        kind, pattern, valid, possible = kinds[first]
+        return replace_protected(replace_matches(t, pattern, lambda v: F.when(valid(v), mark(kind, v)).otherwise(v), possible), mark, first + 1)
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The text with the spans blanked out, so that all other places stay."""
-    def blank(t: Column, s: Column) -> Column:
-        size = s["end"] - s["start"]
-        return F.overlay(t, F.repeat(F.lit(" "), size), s["start"] + 1, size)
+    return bind(text, replace)
 
-    return F.aggregate(spans, text, blank)
+
+def without_protected(text: Column) -> Column:
+    """The text with protected values blanked out, so that all other places stay."""
+    return replace_protected(text, lambda _, value: F.repeat(F.lit(" "), F.length(value)))
 
 
 def distinct_words(text: Column) -> Column:
@@ -80,25 +101,18 @@ def distinct_words(text: Column) -> Column:
 
 def word_places(text: Column, kinds: Column) -> Column:
     """Spans of all words that the map ``kinds`` holds."""
-    steps = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("value"), F.transform(F.split(text, WORD, -1), F.length).alias("gap")
-    )
+    def label(s: Column) -> Column:
+        word = F.lower(s["value"])
+        return F.struct(s["start"].alias("start"), F.lit(4).alias("order"), s["end"].alias("end"),
+                        F.try_element_at(kinds, word).alias("kind"), word.alias("value"))
 
-    def add(done: Column, step: Column) -> Column:
-        start, word = done["at"] + step["gap"], F.lower(step["value"])
-        end, kind = start + F.length(step["value"]), F.try_element_at(kinds, word)
-        span = F.struct(start.alias("start"), F.lit(4).alias("order"), end.alias("end"), kind.alias("kind"), word.alias("value"))
-        return F.struct(end.alias("at"), F.when(kind.isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(span))).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(REVEALING).alias("out"))
-    # The last gap follows the last word and has no value.
-    return F.aggregate(F.filter(steps, lambda s: s["value"].isNotNull()), start, add, lambda done: done["out"])
+    return F.filter(F.transform(find_spans(text, WORD), label), lambda s: s["kind"].isNotNull())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(``word, with_word``): how many different texts hold each word outside protected values; the empty word counts all texts."""
     texts = docs.select("text").distinct()
-    words = distinct_words(without_spans(F.col("text"), protected_spans(F.col("text"))))
+    words = distinct_words(without_protected(F.col("text")))
     return texts.select(F.explode(F.concat(F.array(F.lit("")), words)).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
 
 
@@ -138,8 +152,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = docs.withColumn("protected", protected_spans(F.col("text")))
     some = F.size("protected") > 0
     found = materialize(found.select(
-        "doc_id", "protected", F.when(some, F.md5("text")).alias("text_key"),
-        F.when(some, without_spans(F.col("text"), F.col("protected"))).alias("rest"),
+        "doc_id", "protected", F.when(some, F.md5("text")).alias("text_key"), F.when(some, without_protected(F.col("text"))).alias("rest"),
     ))
     # Texts without protected data have no key; joined, they would all meet in one task.
     with_data = found.where("text_key IS NOT NULL")
@@ -150,19 +163,32 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return with_data.join(kinds, "text_key", "left").select("doc_id", "protected", places.alias("revealing")).unionByName(without)
 
 
-def sanitise(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; words to be removed leave nothing."""
-    ordered = F.array_sort(spans)
+def sanitised(text: Column, kinds: Column) -> Column:
+    """The text with protected values replaced by their kind in brackets.
+
+    Of the words in the map ``kinds``, those to be generalised become ``[WORD]`` and those to be removed leave nothing.
+    """
+    marked = replace_protected(text, lambda kind, _: F.lit(f"[{kind.upper()}]"))
+
+    def word(value: Column) -> Column:
+        kind = F.try_element_at(kinds, F.lower(value))
+        return F.when(kind == "remove", "").when(kind == "generalise", "[WORD]").otherwise(value)
 
-    def step(done: Column, s: Column) -> Column:
-        mark = F.when(s["kind"] == "remove", "").when(s["kind"] == "generalise", "[WORD]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] < done["at"], done).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(done["out"], between, mark).alias("out"))
-        )
+    # Marks are matched whole, so that no word is sought in them.
+    return F.when(kinds.isNull(), marked).otherwise(bind(marked, lambda t: replace_matches(t, rf"\[(?:EMAIL|IP|CARD|PHONE)\]|{WORD}", word)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(ordered, start, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+
+def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with sanitised texts; all other columns, and texts without protected data, stay as they are."""
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), content.alias("text"))
+    has_data = F.size(protected_spans(F.col("text"))) > 0
+    found = materialize(rows.select("row", "text", F.when(has_data, F.md5("text")).alias("text_key")))
+    with_data = found.where("text_key IS NOT NULL")
+    held = with_data.select("text_key", protected_spans(F.col("text")).alias("protected"), without_protected(F.col("text")).alias("rest"))
+    kinds = revealing_words(held, materialize(count_words(found.select("text"))))
+    changed = with_data.join(kinds, "text_key", "left").select(F.col("row").withField(f"`{text}`", sanitised(F.col("text"), F.col("kinds"))).alias("row"))
+    return changed.unionByName(found.where("text_key IS NULL").select("row")).select("row.*")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
