@@ -281,7 +281,19 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without all but one document of each near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without all but one row of each near-duplicate group.
+
+    A row is known by a 64-bit hash of its id and text, so ids may repeat or be NULL. Of rows that are equal in both,
+    one stays, whatever their other columns hold. Texts that are NULL or hold no word all stay.
+    """
+    row = F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"))
+    groups = near_duplicate_groups(docs.select(row.alias("row"), F.col(f"`{text}`").alias("text")), "row")
+    groups = groups.where("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows"), F.first("component_id").alias("stays"))
+    found = groups.where("doc_id <> stays OR rows > 1")
+    found = materialize(found.select(F.col("doc_id").alias("_row"), F.expr("doc_id = stays").alias("_once")))
+    kept = docs.join(found, row == found["_row"], "left_anti")
+    repeated = found.where("_once")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, row == repeated["_row"], "left_semi").dropDuplicates([key, text]))
