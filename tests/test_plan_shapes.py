@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from trainlytics import jobs
-from trainlytics.operators import cleansing, coverage
+from trainlytics.operators import cleansing, coverage, joins
 from trainlytics.sources.raw import RawTables
 
 LAZY_JOBS = [
@@ -119,3 +119,20 @@ def test_hot_learner_and_hot_course(spark, tmp_path):
     plan = _plan(jobs.clean_completions(spark, str(root)))
     first_exchange = plan.index("Exchange")
     assert "partial_min" in plan[first_exchange:], "survivor selection must aggregate before shuffling"
+
+
+def test_events_without_a_learner_are_spread_over_the_tasks(spark):
+    """Half of all events have no id: they keep their row, match nobody and share no task."""
+    events = spark.range(4000).selectExpr(
+        "concat('V', id) AS event_id", "if(id % 2 = 0, NULL, concat('P', id % 50)) AS employee_id", "'K1' AS course_id", "DATE'2024-01-01' AS enrolled_date")
+    people = spark.range(40).selectExpr("concat('P', id) AS employee_id", "'ops' AS department").hint("merge")
+    joined = joins.with_people(events, people)
+    assert joined.columns == [*events.columns, "department"]
+    assert joined.count() == 4000 and joined.where("department IS NOT NULL").count() == 1600
+    assert joined.where("employee_id IS NULL AND department IS NOT NULL").isEmpty()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in joined.where("employee_id IS NULL").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 8 and max(sizes) < 500

@@ -28,3 +28,18 @@ def test_every_gap_scored(spark):
     gaps = jobs.role_skill_gaps(spark, path).count()
     assert len(scored) == gaps
     assert all(0.0 <= r["probability"] <= 1.0 for r in scored)
+
+
+def test_skills_in_progress_teach_nothing(spark):
+    # Made-up enrolments: one skill completed, one dropped, one running, and one completed while taken again.
+    events = spark.createDataFrame(
+        [("A", "c1", "completed"), ("A", "c2", "dropped"), ("A", "c3", "in_progress"), ("B", "c1", "enrolled"), ("B", "c1", "completed"),
+         ("B", "c2", None), (None, "c3", "enrolled"), ("B", "gone", "enrolled")],
+        "employee_id string, course_id string, status string")
+    courses = spark.createDataFrame([("c1", "sql"), ("c2", "excel"), ("c3", "safety")], "course_id string, target_skill string")
+    coverage = spark.createDataFrame(
+        [("A", "sql", 1), ("A", "excel", 0), ("A", "safety", 0), ("B", "sql", 1), ("B", "excel", 0), ("B", None, 0), (None, "safety", 0)],
+        "employee_id string, skill string, skill_completed int",
+    ).selectExpr("*", "'ops' AS department", "'Clerk' AS role_title", "1L AS attempts")
+    rows = skill_model.training_rows(coverage, skill_model.skills_in_progress(events, courses))
+    assert sorted((r["employee_id"], r["skill"], r["label"]) for r in rows.collect()) == [("A", "excel", 0.0), ("A", "sql", 1.0), ("B", "sql", 1.0)]

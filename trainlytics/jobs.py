@@ -652,7 +652,8 @@ def per_skill_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     layers_ = Layers(spark, data_dir)
     cov_table = materialize(layers_.coverage())
     gaps = reports.role_skill_gaps(layers_.employees, cov_table, layers_.raw.role_skills)
-    return skill_model.score_gaps(cov_table, gaps)
+    in_progress = skill_model.skills_in_progress(layers_.completions, layers_.courses)
+    return skill_model.score_gaps(cov_table, gaps, in_progress)
 
 
 def dimension_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,19 @@ def with_courses(events: DataFrame, courses: DataFrame) -> DataFrame:
     return events.join(lookup, "course_id", "left").select(*events.columns, "skill")
 
 
+def with_people(events: DataFrame, people: DataFrame) -> DataFrame:
+    """Adds the columns of ``people``, which has one row per ``employee_id``; unknown learners get NULLs.
+
+    Events without an id match nobody. They are spread over the tasks by a hash of the event, since as one key they
+    would all meet in a single task.
+    """
+    spread = F.xxhash64("event_id", "course_id", "enrolled_date").cast("string")
+    known = people.withColumnRenamed("employee_id", "_person")
+    same = (F.coalesce("employee_id", spread) == F.col("_person")) & F.col("employee_id").isNotNull()
+    return events.join(known, same, "left").drop("_person")
+
+
 def enrich_events(events: DataFrame, courses: DataFrame, employees: DataFrame) -> DataFrame:
     """Adds skill, department and role to each event; unmatched events keep NULLs."""
-    people = employees.select("employee_id", "department", "role_title")
-    return with_courses(events, courses).join(people, "employee_id", "left").select(
-        *events.columns, "skill", "department", "role_title"
-    )
+    people = employees.where(F.col("employee_id").isNotNull()).select("employee_id", "department", "role_title")
+    return with_people(with_courses(events, courses), people).select(*events.columns, "skill", "department", "role_title")

@@ -18,7 +18,7 @@ from trainlytics.functions.columns import (
     normalize_label,
 )
 from trainlytics.operators.coverage import COVERAGE_KEYS, is_completed
-from trainlytics.operators.joins import broadcast_if_small
+from trainlytics.operators.joins import broadcast_if_small, with_people
 from trainlytics.sources.raw import EVENT_COLUMNS
 
 SAFETY_SKILL = "workplace_safety"
@@ -227,18 +227,14 @@ def orphan_events_report(events: DataFrame, courses: DataFrame, employees: DataF
     known_people = employees.where(F.col("employee_id").isNotNull()).select(
         "employee_id", F.lit(True).alias("_person_known")
     )
-    flagged = (
-        events.select("event_id", "employee_id", "course_id", "enrolled_date")
-        .join(known_courses, "course_id", "left")
-        .join(known_people, "employee_id", "left")
-        .select(
-            "event_id",
-            "employee_id",
-            "course_id",
-            "enrolled_date",
-            F.col("_person_known").isNull().alias("missing_employee"),
-            F.col("_course_known").isNull().alias("missing_course"),
-        )
+    rows = events.select("event_id", "employee_id", "course_id", "enrolled_date").join(known_courses, "course_id", "left")
+    flagged = with_people(rows, known_people).select(
+        "event_id",
+        "employee_id",
+        "course_id",
+        "enrolled_date",
+        F.col("_person_known").isNull().alias("missing_employee"),
+        F.col("_course_known").isNull().alias("missing_course"),
     )
     return flagged.where(F.col("missing_employee") | F.col("missing_course"))
 
