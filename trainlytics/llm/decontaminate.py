@@ -1,108 +1,124 @@
-"""Finds benchmark items that leaked into documents, exactly or with small edits.
+"""Finds benchmark items that leaked into documents, exactly or with edits.
 
-A window of words is embedded by a random walk: at each step the word under a
-pointer is written out, and a bit drawn from the step and that word decides whether
-the pointer moves on. After an edit the walks of two texts soon meet again, so few
-edits change few places of the embedding. Locality-sensitive hashing then compares
-a few sampled places at a time, and repeats this with several walks and samples so
-that an edited copy is very likely to agree in one of them.
+A window of a text is embedded by a random walk: at each step the characters under a
+pointer are written out, and a bit drawn from the step and the character decides
+whether the pointer moves on. After an edit the walks of two texts soon meet again, so
+few edits change few places of the embedding. Locality-sensitive hashing compares a few
+sampled places at a time, and repeats this with several walks and samples.
 
-Items are grouped by length, and each group has windows about as long as its
-shortest item. Documents are cut into windows at a quarter of that length, items at
-every word. Each agreement is checked by the exact edit distance between the item
-and the best-matching stretch of the document.
+Windows begin at every word of an item and at every second word of a document. They are
+as long as the shortest items, at most 40 steps, because a walk is likelier to have been
+thrown off the further it goes; a longer item has more windows instead. Where enough hashes
+agree on an item and its place, the edit distance between the whole item and the
+best-matching stretch of the document decides.
 
 Upper and lower case, punctuation and white space are ignored. Items of fewer than
-five words and NULL texts match nothing.
+five words and NULL texts match nothing. Unedited items are always found. At least nine
+of ten edited copies are found up to the most edits allowed, a quarter of the characters,
+for items of 25 words or more; for items of 10 to 25 words up to a tenth of the characters.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainlytics.llm.words import Words, byte_set, fold_latin, mix, split_words, text_slices
+from trainlytics.llm.words import byte_set, fold_latin, mix, text_slices
 
 WORD_BYTES = byte_set(range(ord("a"), ord("z") + 1), range(ord("0"), ord("9") + 1), range(0x80, 0x100))
 LEAST_WORDS = 5
+#: Walks, samples of each and places in a sample.
 WALKS = 3
-SAMPLES_PER_WALK = 5
+SAMPLES_PER_WALK = 18
 PLACES = 4
+#: Hashes that must agree on an item and roughly on its place before the edit distance is computed: one, and one more for
+#: each so many characters, since a longer item has more windows.
+CHARACTERS_PER_AGREEMENT = 60
+MOST_AGREEMENTS = 3
+MOST_STEPS = 40
 #: Share of an item's characters that may be edited.
 MOST_EDITED = 0.25
-#: Items handled in one pass over the documents, which bounds what is sent to the tasks.
-ITEMS_PER_PASS = 20_000
+#: Items handled in one pass over the documents, which bounds the memory of a task.
+ITEMS_PER_PASS = 5_000
 _BITMAP_BITS = 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def plain_letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of each text of a slice, in lower case with one space after each, and where each text begins."""
+    data = fold_latin(data)
+    word = WORD_BYTES[data]
+    keep = word.copy()
+    keep[1:] |= word[:-1]
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    keep[begins] = word[begins]
+    first = np.append(0, np.cumsum(keep))[offsets]
+    return np.where(word, data, 0x20).astype(np.uint8)[keep], first
+
+
+def word_starts(letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the words begin."""
+    inside = letters != 0x20
+    start = inside.copy()
+    start[1:] &= ~inside[:-1]
+    begins = first[:-1][first[:-1] < len(letters)]
+    start[begins] = inside[begins]
+    return np.flatnonzero(start)
+
+
+def room_for_walks(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``letters`` with blanks after them, and a hash of the three characters from each place on."""
+    letters = np.append(letters, np.full(MOST_STEPS + 2, 0x20, np.uint8))
+    wide = letters.astype(np.uint64)
+    return letters, mix(wide[:-2] | wide[1:-1] << np.uint64(8) | wide[2:] << np.uint64(16))
 
 
-@dataclass
 class ItemGroup:
-    """Items of similar length with the hash tables of their windows."""
-
-    shortest: int
-    steps: int = 0
-    window: int = 0
-    stride: int = 0
-    places: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def __post_init__(self):
-        self.stride = max(1, self.shortest // 4)
-        self.window = self.shortest - self.stride + 1
-        self.steps = min(2 * self.window, 60)
+    """The hash tables of items that are long enough for walks of ``steps`` steps."""
+
+    def __init__(self, items: list[bytes], numbers: np.ndarray, steps: int):
+        draw = np.random.default_rng(steps).random((WALKS, SAMPLES_PER_WALK, PLACES))
         # One place from each equal part of the walk.
-        draw = np.random.default_rng(self.shortest).random((WALKS, SAMPLES_PER_WALK, PLACES))
-        self.places = ((np.arange(PLACES) + draw) * self.steps / PLACES).astype(int)
+        self.places = ((np.arange(PLACES) + draw) * steps / PLACES).astype(int)
+        letters = np.frombuffer(b"".join(items[i] + b" " for i in numbers), np.uint8)
+        first = np.append(0, np.cumsum([len(items[i]) + 1 for i in numbers]))
+        start = word_starts(letters, first)
+        own = np.searchsorted(first, start, side="right") - 1
+        self.tables = []
+        for key in self.keys(*room_for_walks(letters), start):
+            order = np.argsort(key)
+            bitmap = np.zeros(1 << _BITMAP_BITS, bool)
+            bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)] = True
+            self.tables.append((bitmap, key[order], numbers[own][order], (start - first[own])[order]))
 
-    def keys(self, hashes: np.ndarray, start: np.ndarray):
-        """For each sample in turn, a key of every window."""
+    def keys(self, letters: np.ndarray, written: np.ndarray, start: np.ndarray):
+        """For each sample in turn, a key of every window; ``letters`` and ``written`` go on for a walk's length after the last word."""
         for walk in range(WALKS):
-            bits = mix(hashes + np.uint64(walk + 1))
-            at, last = start.copy(), start + self.window - 1
+            moves = mix(np.arange(256, dtype=np.uint64) + np.uint64(256 * (walk + 1)))
+            at = start.copy()
             keys = np.zeros((SAMPLES_PER_WALK, len(start)), np.uint64)
             for step in range(self.places[walk].max() + 1):
-                for sample in np.flatnonzero((self.places[walk] == step).any(axis=1)):
-                    keys[sample] = keys[sample] * np.uint64(0x9E3779B97F4A7C15) + hashes[at]
-                at += ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-                np.minimum(at, last, out=at)
-            for key in keys:
-                yield mix(key)
-
-    def index(self, hashes: list[np.ndarray], items: np.ndarray) -> None:
-        """Builds the tables from the word hashes of the group's items."""
-        start, of, total = [], [], 0
-        for item, h in zip(items, hashes, strict=True):
-            n = len(h) - self.window + 1
-            start.append(total + np.arange(n))
-            of.append(np.stack([np.full(n, item), np.arange(n)], axis=1))
-            total += len(h)
-        place = np.concatenate(of)
-        for key in self.keys(np.concatenate(hashes), np.concatenate(start)):
-            order = np.argsort(key)
-            bitmap = np.zeros(1 << _BITMAP_BITS, bool)
-            bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)] = True
-            self.tables.append((bitmap, key[order], place[order, 0], place[order, 1]))
-
-    def candidates(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Distinct (item, text, word where the item would begin) of windows that agree with an item's."""
-        count = np.diff(first)
-        windows = np.maximum(0, (count - self.window) // self.stride + 1)
-        of = np.repeat(np.arange(len(count)), windows)
-        start = first[of] + (np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)) * self.stride
-        found = [np.zeros((0, 3), np.int64)]
-        if len(start):
-            for (bitmap, table, item, place), key in zip(self.tables, self.keys(hashes, start), strict=True):
-                maybe = np.flatnonzero(bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)])
-                low = np.searchsorted(table, key[maybe], side="left")
-                n = np.searchsorted(table, key[maybe], side="right") - low
-                row = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                window = np.repeat(maybe, n)
-                found.append(np.stack([item[row], of[window], start[window] - place[row]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+                samples = np.flatnonzero((self.places[walk] == step).any(axis=1))
+                if len(samples):
+                    here = written[at]
+                    for sample in samples:
+                        keys[sample] = (keys[sample] + here) * _STEP
+                at += (moves >> np.uint64(step) & np.uint64(1)).astype(np.int64)[letters[at]]
+            yield from keys
+
+    def candidates(self, letters: np.ndarray, written: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
+        """(item, place where it would begin, window) of each agreement."""
+        found = []
+        for (bitmap, table, item, place), key in zip(self.tables, self.keys(letters, written, start), strict=True):
+            maybe = np.flatnonzero(bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)])
+            low = np.searchsorted(table, key[maybe], side="left")
+            n = np.searchsorted(table, key[maybe], side="right") - low
+            row = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            window = start[np.repeat(maybe, n)]
+            found.append(np.stack([item[row], window - place[row], window], axis=1))
+        return found
 
 
 def edit_distance_within(pattern: bytes, text: bytes) -> int:
@@ -128,52 +144,60 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
     return best
 
 
-def _joined(words: Words, first: int, last: int) -> bytes:
-    raw = words.data[words.start[first] : words.end[last - 1]] if last > first else words.data[:0]
-    return b" ".join(bytes(np.where(WORD_BYTES[raw], raw, 0x20).astype(np.uint8)).split())
-
-
 class LeakFinder:
     """Finds a set of items in slices of texts."""
 
     def __init__(self, items: list[str | None]):
         self.items: list[bytes] = []
-        hashes = []
         for _, data, offsets in text_slices(pa.array(items, pa.string())):
-            words = split_words(fold_latin(data), offsets, WORD_BYTES)
-            h = words.hashes()
-            for a, b in zip(words.first[:-1], words.first[1:], strict=True):
-                hashes.append(h[a:b])
-                self.items.append(_joined(words, a, b))
-        self.size = np.array([len(h) for h in hashes], np.int64)
+            letters, first = plain_letters(data, offsets)
+            self.items += [letters[a:b].tobytes().strip() for a, b in zip(first[:-1], first[1:], strict=True)]
+        self.size = np.array([len(i) for i in self.items], np.int64)
+        self.agreements = np.minimum(MOST_AGREEMENTS, 1 + self.size // CHARACTERS_PER_AGREEMENT)
+        # A walk from the first or the second word stays inside the item, so one of every two words is enough in documents.
+        room = np.array([len(i) - i.find(b" ") - 3 for i in self.items], np.int64)
+        left = np.array([n for n, i in enumerate(self.items) if i.count(b" ") >= LEAST_WORDS - 1], np.int64)
         self.groups = []
-        left = np.flatnonzero(self.size >= LEAST_WORDS)
         while len(left):
-            group = ItemGroup(int(self.size[left].min()))
-            own = left[self.size[left] < 2 * group.shortest]
-            group.index([hashes[i] for i in own], own)
-            self.groups.append(group)
-            left = left[self.size[left] >= 2 * group.shortest]
+            steps = min(MOST_STEPS, int(room[left].min()))
+            own = (room[left] < 2 * steps) | (steps == MOST_STEPS)
+            self.groups.append(ItemGroup(self.items, left[own], steps))
+            left = left[~own]
+
+    def _places(self, letters: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """(text, item, place where it would begin), in order, of the items on which enough hashes agree."""
+        start = word_starts(letters, first)[::2]
+        if not len(start) or not self.groups:
+            return np.zeros((0, 3), np.int64)
+        letters, written = room_for_walks(letters)
+        item, begin, window = np.concatenate([c for g in self.groups for c in g.candidates(letters, written, start)]).T
+        text = np.searchsorted(first, window, side="right") - 1
+        order = np.lexsort((begin, item, text))
+        found = np.stack([text, item, begin], axis=1)[order]
+        kept = []
+        for agree in range(1, MOST_AGREEMENTS + 1):
+            last, before = found[agree - 1 :], found[: max(0, len(found) - agree + 1)]
+            near = (last[:, :2] == before[:, :2]).all(axis=1) & (last[:, 2] - before[:, 2] <= self.size[last[:, 1]] // 4)
+            kept.append(last[near & (self.agreements[last[:, 1]] == agree)])
+        return np.unique(np.concatenate(kept), axis=0)
 
     def __call__(self, texts: pa.Array):
         """(text index, item index, edits) of each item found, once per text."""
         for base, data, offsets in text_slices(texts):
-            words = split_words(fold_latin(data), offsets, WORD_BYTES)
-            h = words.hashes()
+            letters, first = plain_letters(data, offsets)
             best: dict[tuple[int, int], int] = {}
-            for group in self.groups:
-                tried: dict[tuple[int, int], int] = {}
-                for i, t, begin in group.candidates(h, words.first).tolist():
-                    slack = 2 + int(self.size[i]) // 4
-                    # Nearby candidates look at the same stretch of the text.
-                    if best.get((t, i)) == 0 or begin - tried.get((t, i), -(1 << 60)) <= slack // 2:
-                        continue
-                    tried[t, i] = begin
-                    low = max(int(words.first[t]), begin - slack)
-                    high = min(int(words.first[t + 1]), begin + int(self.size[i]) + slack)
-                    edits = edit_distance_within(self.items[i], _joined(words, low, high))
-                    if edits <= MOST_EDITED * len(self.items[i]):
-                        best[t, i] = min(edits, best.get((t, i), edits))
+            tried: dict[tuple[int, int], int] = {}
+            for t, i, begin in self._places(letters, first).tolist():
+                size = len(self.items[i])
+                slack = 2 + size // 4
+                # Nearby candidates look at the same stretch of the text.
+                if best.get((t, i)) == 0 or begin - tried.get((t, i), -(1 << 60)) <= slack // 2:
+                    continue
+                tried[t, i] = begin
+                low, high = max(int(first[t]), begin - slack), min(int(first[t + 1]), begin + size + slack)
+                edits = edit_distance_within(self.items[i], letters[low:high].tobytes())
+                if edits <= MOST_EDITED * size:
+                    best[t, i] = min(edits, best.get((t, i), edits))
             for (t, i), edits in best.items():
                 yield base + t, i, edits
 
@@ -195,9 +219,10 @@ def find_leaks(
              (("doc_id", docs, key), ("item_id", items, item_key))]
     out = None
     for part in _in_passes(items.select(item_key, item_text), item_text):
-        finder, ids = LeakFinder(part[item_text].tolist()), pa.array(part[item_key].tolist())
+        wanted, ids = part[item_text].tolist(), pa.array(part[item_key].tolist())
 
-        def run(batches, finder=finder, ids=ids):
+        def run(batches, wanted=wanted, ids=ids):
+            finder = LeakFinder(wanted)
             for batch in batches:
                 if found := list(finder(batch.column(1))):
                     of, item, edits = zip(*found, strict=True)
@@ -214,9 +239,10 @@ def find_leaks(
 def drop_leaking(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text") -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
     for part in _in_passes(items.select(item_text), item_text):
-        finder = LeakFinder(part[item_text].tolist())
+        wanted = part[item_text].tolist()
 
-        def run(batches, finder=finder):
+        def run(batches, wanted=wanted):
+            finder = LeakFinder(wanted)
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
                 keep[[t for t, _, _ in finder(batch.column(batch.schema.get_field_index(text)))]] = False
