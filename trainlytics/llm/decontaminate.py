@@ -42,7 +42,6 @@ MOST_STEPS = 40
 MOST_EDITED = 0.25
 #: Items handled in one pass over the documents, which bounds the memory of a task.
 ITEMS_PER_PASS = 5_000
-_BITMAP_BITS = 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,11 +85,13 @@ class ItemGroup:
         first = np.append(0, np.cumsum([len(items[i]) + 1 for i in numbers]))
         start = word_starts(letters, first)
         own = np.searchsorted(first, start, side="right") - 1
-        self.tables = []
+        # A bitmap of 32 to 64 places a window rules out most keys and stays in the processor's cache.
+        bits = len(start).bit_length() + 5
+        self.tables, self.shift = [], np.uint64(64 - bits)
         for key in self.keys(*room_for_walks(letters), start):
             order = np.argsort(key)
-            bitmap = np.zeros(1 << _BITMAP_BITS, bool)
-            bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)] = True
+            bitmap = np.zeros(1 << bits, bool)
+            bitmap[(key >> self.shift).view(np.int64)] = True
             self.tables.append((bitmap, key[order], numbers[own][order], (start - first[own])[order]))
 
     def keys(self, letters: np.ndarray, written: np.ndarray, start: np.ndarray):
@@ -102,17 +103,18 @@ class ItemGroup:
             for step in range(self.places[walk].max() + 1):
                 samples = np.flatnonzero((self.places[walk] == step).any(axis=1))
                 if len(samples):
-                    here = written[at]
+                    here = written.take(at)
                     for sample in samples:
-                        keys[sample] = (keys[sample] + here) * _STEP
-                at += (moves >> np.uint64(step) & np.uint64(1)).astype(np.int64)[letters[at]]
+                        keys[sample] += here
+                        keys[sample] *= _STEP
+                at += (moves >> np.uint64(step) & np.uint64(1)).astype(np.int64).take(letters.take(at))
             yield from keys
 
     def candidates(self, letters: np.ndarray, written: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
         """(item, place where it would begin, window) of each agreement."""
         found = []
         for (bitmap, table, item, place), key in zip(self.tables, self.keys(letters, written, start), strict=True):
-            maybe = np.flatnonzero(bitmap[(key >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)])
+            maybe = np.flatnonzero(bitmap.take((key >> self.shift).view(np.int64)))
             low = np.searchsorted(table, key[maybe], side="left")
             n = np.searchsorted(table, key[maybe], side="right") - low
             row = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
@@ -127,20 +129,24 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
         return 0
     size = len(pattern)
     every, top = (1 << size) - 1, 1 << (size - 1)
-    where: dict[int, int] = {}
+    where = [0] * 256
     for i, c in enumerate(pattern):
-        where[c] = where.get(c, 0) | 1 << i
+        where[c] |= 1 << i
     up, down, distance = every, 0, size
     best = size
     # Each column of the distance table is two bit vectors: where it grows and where it falls.
     for c in text:
-        same = where.get(c, 0)
+        same = where[c]
         diagonal = ((((same & up) + up) ^ up) | same | down) & every
         grows, falls = down | (every & ~(diagonal | up)), up & diagonal
-        distance += (grows & top > 0) - (falls & top > 0)
+        if grows & top:
+            distance += 1
+        elif falls & top:
+            distance -= 1
+            if distance < best:
+                best = distance
         grows, falls = grows << 1 & every, falls << 1 & every
         up, down = (falls | (every & ~(diagonal | grows))) & every, grows & diagonal
-        best = min(best, distance)
     return best
 
 
