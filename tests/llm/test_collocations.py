@@ -74,6 +74,30 @@ def test_tries_count_like_a_table(small_limits):
     assert got == {k: n for k, n in want.items() if n >= 30}
 
 
+def test_merging_takes_time_in_proportion(small_limits, monkeypatch):
+    rng = np.random.default_rng(6)
+    stored = []
+    for _ in range(200):
+        # Every run has sequences all over the range.
+        rows = rng.integers(1, 1 << 60, (16, 4)).astype(np.uint64)
+        stored += phrase_trie.blocks(phrase_trie.add_up([(phrase_trie.pair_key(rows), rows, np.ones(16, np.int64))]), 1)
+    stored = sorted((b[1:] for b in stored), key=lambda b: b[0])
+    handled, add_up = [], phrase_trie.add_up
+    monkeypatch.setattr(phrase_trie, "add_up", lambda parts: handled.append(sum(len(p[0]) for p in parts)) or add_up(parts))
+    assert sum(len(rows) for rows, _ in phrase_trie.merge_runs(iter(stored), 1)) == 3 * 200 * 16
+    assert sum(handled) < 4 * 200 * 16
+    # Sequences that begin alike cannot be given out early.
+    one = np.ones((16, 4), np.uint64)
+    alike = []
+    for i in range(200):
+        rows = one.copy()
+        rows[:, 2] = np.arange(16) + 16 * i
+        alike += [b[1:] for b in phrase_trie.blocks(add_up([(phrase_trie.pair_key(rows), rows, np.ones(16, np.int64))]), 1)]
+    handled.clear()
+    list(phrase_trie.merge_runs(iter(alike), 1))
+    assert sum(handled) < 4 * 200 * 16
+
+
 def test_odd_texts(spark):
     # Made-up texts: NULLs, bare punctuation, tabs, accents, one very long text, and a language with a column of its own name.
     rng = np.random.default_rng(5)

@@ -23,6 +23,8 @@ TRIE_ROWS = 1 << 21
 #: Sequences in one block of a run, and in a merge before finished ones are given out.
 BLOCK_ROWS = 1 << 15
 MERGE_ROWS = 1 << 20
+#: No block spans two of these equal parts of all first words, so a merge can finish one part before it reads the next.
+CELL_BITS = 12
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FAN_BITS = 4
@@ -94,10 +96,12 @@ class PhraseTrie:
 
 
 def blocks(run: Counted, ranges: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """(range of first words, order, sequences, counts) of small pieces of a sorted run, none of which spans two ranges."""
+    """(range of first words, order, sequences, counts) of small pieces of a sorted run, none of which spans two ranges or cells."""
     key, rows, counts = run
     part = ((key >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-    cuts = np.union1d(np.flatnonzero(part[1:] != part[:-1]) + 1, np.arange(0, len(key) + BLOCK_ROWS, BLOCK_ROWS).clip(max=len(key)))
+    cell = key >> np.uint64(64 - CELL_BITS)
+    edges = np.flatnonzero((part[1:] != part[:-1]) | (cell[1:] != cell[:-1])) + 1
+    cuts = np.union1d(edges, np.arange(0, len(key) + BLOCK_ROWS, BLOCK_ROWS).clip(max=len(key)))
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         yield int(part[start]), int(key[start] >> np.uint64(1)), rows[start:end].tobytes("F"), counts[start:end].tobytes()
 
@@ -128,18 +132,20 @@ def frequent(counted: Counted, least: int) -> tuple[np.ndarray, np.ndarray]:
 def merge_runs(run_blocks: Iterator[tuple[int, bytes, bytes]], least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The frequent sequences of blocks that come in the order of their first keys.
 
-    Sequences before the next block's first are complete. They are given out and forgotten.
+    Sequences before the next block's first are complete. They are given out and forgotten. Those that are left
+    are only sorted again once as many new ones have come, so the time stays in proportion to the sequences.
     """
     waiting: list[Counted] = []
-    size = 0
+    size, limit = 0, MERGE_ROWS
     for order, sequences, counts in run_blocks:
-        if size > MERGE_ROWS:
+        if size > limit:
             key, rows, n = add_up(waiting)
             end = int(np.searchsorted(key >> np.uint64(1), np.uint64(order)))
             if end:
                 yield frequent((key[:end], rows[:end], n[:end]), least)
             waiting = [(key[end:], rows[end:], n[end:])]
             size = len(key) - end
+            limit = max(MERGE_ROWS, 2 * size)
         waiting.append(read_block(sequences, counts))
         size += len(waiting[-1][0])
     if waiting:
