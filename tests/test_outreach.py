@@ -77,6 +77,16 @@ def test_outcomes_after_the_cutoff_stay_unknown(spark, tmp_path):
     assert set(run.importances) == set(forward_model.INPUTS) and load_model(str(tmp_path / "model"))
 
 
+def test_many_rows_are_learnt_by_a_forest_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forward_model, "ROWS_FOR_ALL_TREES", 50)
+    monkeypatch.setattr(forward_model, "TREES_AT_ONCE", 2)
+    run = forward_model.run(spark, enrolments(spark, 100, lambda i: 10 if i % 2 else None), str(tmp_path / "model"), numTrees=5)
+    assert [forest.getNumTrees for forest in forward_model.forests_of(load_model(str(tmp_path / "model")))] == [2, 2, 1]
+    row = run.metrics.first()
+    assert row["accuracy"] > 0.9 and row["roc_auc"] > 0.9
+    assert sum(run.importances.values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize(
     "n, finish, error",
     [(0, bool, forward_model.EmptyPartError), (1, lambda i: 1, forward_model.EmptyPartError), (50, lambda i: 60, OneClassLabelError)],
