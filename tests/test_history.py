@@ -77,3 +77,23 @@ def test_history_holds_earlier_days_and_other_skills_only(spark):
     found = history.enrolment_history(*tables(spark, rows)).orderBy("event_id").collect()
     got = [(r["prior_attempts"], r["prior_skills"], r["prior_completions"], r["prior_avg_score"], r["prior_avg_days"], r["finished"]) for r in found]
     assert got == [(0, 0, 0, None, None, 1), (1, 1, 0, None, None, 1), (2, 2, 2, 70.0, 2.5, 0), (1, 1, 1, 60.0, 1.0, 0), (3, 2, 2, 70.0, 2.5, 0)]
+
+
+def test_histories_move_the_events_once(spark):
+    rows = [("E1", "C1", "2024-01-01", "2024-01-05", 80.0), ("E1", "C2", "2024-01-05", None, None)]
+    events, courses, people = tables(spark, rows)
+    plan = history.enrolment_history(events, courses, people)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "event_id" not in line]
+    # The events by learner; the people too, unless they are sent whole.
+    assert 1 <= len(moved) <= 2
+    assert all("hashpartitioning(employee_id#" in line for line in moved)
+
+
+def test_a_skill_begun_twice_on_a_day_counts_once(spark):
+    rows = [
+        ("E1", "C1", "2024-01-01", "2024-01-01", 80.0),
+        ("E1", "C1", "2024-01-01", None, None),
+        ("E1", "C2", "2024-01-02", None, None),
+    ]
+    found = history.enrolment_history(*tables(spark, rows)).orderBy("event_id").collect()
+    assert [(r["prior_attempts"], r["prior_skills"], r["prior_completions"]) for r in found] == [(0, 0, 0), (0, 0, 0), (2, 1, 1)]
