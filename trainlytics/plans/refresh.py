@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainlytics.operators import cleansing, coverage, quality
+from trainlytics.operators import cleansing, coverage, history, quality
 from trainlytics.operators.materialize import materialize
 from trainlytics.plans import training
 from trainlytics.sources import layers, versions
@@ -126,11 +126,12 @@ def publish_yearly_reports(spark: SparkSession, raw: RawTables, store: str) -> N
     """
     year = F.year(F.to_utc_timestamp("event_ts", F.current_timezone()))
     employees, courses = materialize(cleansing.clean_employees(raw.employees)), materialize(cleansing.clean_courses(raw.courses))
-    for (delivery,) in raw.completions.select(year.alias("year")).distinct().orderBy("year").collect():
-        clean = materialize(cleansing.clean_completions(raw.completions.where(year <= delivery)))
+    deliveries = [delivery for (delivery,) in raw.completions.select(year.alias("year")).distinct().orderBy("year").collect()]
+    built = materialize(history.coverage_by_delivery(raw.completions.withColumn("delivery", year), deliveries, courses, employees))
+    for delivery in deliveries:
         tables = {
-            "employee_skill_coverage": coverage.skill_coverage(clean, courses, employees),
-            "department_training_summary": coverage.department_summary_events(clean, employees),
+            "employee_skill_coverage": history.delivered_coverage(built, delivery),
+            "department_training_summary": history.delivered_departments(built, delivery),
         }
         versions.publish_version(spark, store, delivery, tables)
 
