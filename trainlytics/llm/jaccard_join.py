@@ -7,13 +7,14 @@ only prefixes are compared, and the longer the prefixes, the more they must shar
 1. Documents with equal sets become one class, and the prefixes of all classes, in
    the order of the shingles' hashes, are matched. Whoever shares too few of its
    prefix with others has no partner. This ends the work for most documents.
-2. For the classes left, all shingles are counted and put in order of frequency,
-   the rarest first. Each prefix is then lengthened while the counts of its
-   shingles promise many candidates; a pair must share as many prefix shingles as
-   the shorter extension of the two allows.
-3. Every class is first compared with the most typical holder of its rare
-   shingles. That joins large groups of copies with one comparison a member. Then
-   all remaining candidates that are not joined yet are compared.
+2. For the classes left, all shingles are counted and put in order of frequency, the
+   rarest first. Every class is compared with the most typical holder of its rare
+   shingles. That joins large groups of copies with one comparison a member.
+3. A class that does not link with its typical holder can only link with others of
+   about that size or more if it shares shingles with them that the typical holder
+   lacks. These are few and rare, so they lead to its remaining candidates without
+   comparing the members of a group with each other. Prefixes are matched only for
+   pairs that this does not cover.
 
 Classes are known by a 64-bit hash of their set. Words are runs of characters other
 than ASCII white space, with A-Z in lower case; a text of fewer than five words is
@@ -35,9 +36,6 @@ from trainlytics.operators.materialize import materialize
 SHINGLE_WORDS = 5
 #: Prefix shingles beyond the first that step 1 asks for: one for each 10 shingles of the set.
 SET_PER_MATCH = 10
-#: Expected candidates from which a prefix is lengthened, and the most shared shingles it may ask for.
-COSTLY = 64
-MOST_MATCHES = 16
 #: Groups of shingles for each shuffle partition.
 GROUPS_PER_PARTITION = 8
 #: Up to so many ids are sent to every task instead of shuffling the texts.
@@ -170,12 +168,12 @@ def count_repeated(texts: DataFrame) -> DataFrame:
 def repeated_shingles(sets: DataFrame) -> DataFrame:
     """(``key, held``): the shingles of each set that other sets hold too, the rarest first.
 
-    Each is a number that joins how many sets hold it (the upper bits) with 40 bits of its hash.
+    Each is a number that joins how many sets hold it, on a logarithmic scale (the upper bits), with 56 bits of its hash.
     """
 
     def order(table: pa.Table) -> pa.Table:
         keys, shingles, n = _repeated(table)
-        return pa.table({"key": keys, "shingle": np.minimum(n, (1 << 23) - 1) << 40 | (shingles >> np.uint64(24)).astype(np.int64)})
+        return pa.table({"key": keys, "shingle": (3 * np.log2(n)).astype(np.int64) << 56 | (shingles >> np.uint64(8)).astype(np.int64)})
 
     held = F.array_sort(F.collect_set("shingle")).alias("held")
     return _dealt(sets).applyInArrow(order, "key long, shingle long").groupBy("key").agg(held)
@@ -188,69 +186,86 @@ def _small(batches, rows: int = 500):
             yield batch.slice(at, rows)
 
 
-def _prefixes(batches):
-    """(shingle, key, n, shared, matches): the frequency-ordered prefix of each set."""
+def _compare(batches):
+    """(a, b, common, own, linked): the shingles that two sets share, and those that only the first holds, in its order."""
     for batch in _small(batches):
-        out = [[], [], [], [], []]
-        for key, n, held in zip(*(batch.column(c).to_pylist() for c in ("key", "n", "held")), strict=True):
-            alone = n - len(held)
-            matches = 1
-            front = n - least_shared(n) + 1 - alone
-            if front <= 0:
-                continue
-            while matches < MOST_MATCHES and sum(h >> 40 for h in held[:front]) > COSTLY * matches and front + matches <= len(held):
-                front += matches
-                matches *= 2
-            out[0] += held[:front]
-            for column, value in zip(out[1:], (key, n, len(held), matches), strict=True):
-                column += [value] * min(front, len(held))
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["shingle", "key", "n", "shared", "matches"])
-
-
-def _similar(batches):
-    """Pairs whose sets reach the similarity; shingles that no other set holds count through n."""
-    for batch in _small(batches):
-        keep = []
+        common, own, linked = [], [], []
         for x, y, n, m in zip(*(batch.column(c) for c in ("x", "y", "n", "m")), strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= 75 * (n.as_py() + m.as_py() - both))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            x, y = x.values.to_numpy(), y.values.to_numpy()
+            rest = x[np.isin(x, y, assume_unique=True, invert=True)]
+            both = len(x) - len(rest)
+            common.append(both)
+            linked.append(100 * both >= 75 * (n.as_py() + m.as_py() - both))
+            own.append([] if linked[-1] else rest)
+        columns = [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(own, pa.list_(pa.int64())), pa.array(linked, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "own", "linked"])
+
+
+def compare_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) with ``common, own, linked``; ``sets`` has ``key``, ``n`` and the shingles ``held``."""
+    right = sets.select(F.col("key").alias("b"), F.col("n").alias("m"), F.col("held").alias("y"))
+    left = sets.select(F.col("key").alias("a"), "n", F.col("held").alias("x"))
+    both = pairs.join(right, "b").join(left, "a").select("a", "b", "n", "m", "x", "y")
+    return both.mapInArrow(_compare, "a long, b long, common long, own array<long>, linked boolean")
+
+
+def _prefix(sets: DataFrame, *columns: str) -> DataFrame:
+    """The rarest shingles of each set, one a row with its place; of those, any partner holds at least one."""
+    front = F.expr("slice(held, 1, int(shared - ceil(0.75 * n) + 1))")
+    return sets.select("key", "n", "shared", *columns, F.posexplode(front).alias("at", "shingle"))
+
+
+def _pairs_by_prefix(sets: DataFrame) -> DataFrame:
+    """Pairs of different roots that share a prefix shingle, where neither set's typical holder rules the other out."""
+    part = _prefix(sets, "root", "common")
+    least = part.groupBy("shingle").agg(F.min("n").alias("least_n"))
+    part = materialize(part.join(least, "shingle").where("3 * (n + least_n) <= 7 * common").drop("least_n"))
+    apart = part.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
+    part = part.join(apart, "shingle")
+    possible = F.expr("""
+        l.shingle = r.shingle AND l.key < r.key AND l.root <> r.root
+        AND 3 * (l.n + r.n) <= 7 * least(l.common, r.common, l.shared - l.at, r.shared - r.at)""")
+    return part.alias("l").join(part.alias("r"), possible).select(F.col("l.key").alias("a"), F.col("r.key").alias("b"))
+
 
+def _pairs_by_own(sets: DataFrame, apart: DataFrame) -> DataFrame:
+    """Pairs of different roots that share enough shingles which the first set's typical holder lacks.
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that link; ``sets`` has ``key``, ``n`` and the packed ``shingles``."""
-    left = sets.select(F.col("key").alias("a"), "n", F.col("shingles").alias("x"))
-    right = sets.select(F.col("key").alias("b"), F.col("n").alias("m"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(_similar, "a long, b long")
+    Such a pair shares at most ``common`` shingles with the typical holder, so the others must make up for what is missing.
+    """
+    own = sets.select("key", "n", "shared", "root", "common").join(apart.select(F.col("a").alias("key"), "own"), "key")
+    own = own.select("*", F.size("own").alias("owned"), F.posexplode("own").alias("at", "shingle")).drop("own")
+    own = own.withColumn("most", F.expr("common + owned - at"))
+    own = materialize(own.where("7 * most >= 3 * (n + greatest(ceil(0.75 * n), floor((7 * common - 3 * n) / 3) + 1))"))
+    holders = sets.select("key", "n", "shared", "root", "common", F.explode("held").alias("shingle"))
+    # Where either set could find the other, only the one that shares fewer shingles looks.
+    possible = F.expr("""
+        l.shingle = r.shingle AND l.root <> r.root
+        AND 3 * (l.n + r.n) > 7 * l.common AND 3 * (l.n + r.n) <= 7 * least(l.most, r.shared)
+        AND (3 * (l.n + r.n) <= 7 * r.common OR struct(l.shared, l.key) < struct(r.shared, r.key))""")
+    own = F.broadcast(own.alias("l")) if own.count() <= BROADCAST_ROWS else own.alias("l")
+    return holders.alias("r").join(own, possible).select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
     """``node, root`` of all classes that link with another; ``sets`` has ``key, n, shingles`` of the classes left."""
-    held = repeated_shingles(sets).join(sets.select("key", "n"), "key").where(4 * F.size("held") >= 3 * F.col("n"))
-    prefix = materialize(held.mapInArrow(_prefixes, "shingle long, key long, n long, shared long, matches long"))
+    held = repeated_shingles(sets).join(sets.select("key", "n"), "key").withColumn("shared", F.size("held").cast("long"))
+    held = materialize(held.where("4 * shared >= 3 * n"))
 
     # The member with the fewest shingles of its own stands for all that hold a shingle.
+    prefix = _prefix(held)
     typical = prefix.groupBy("shingle").agg(F.max(F.struct(F.expr("shared - n"), "key"))["key"].alias("b"), F.count("*").alias("held_by"))
     near = prefix.join(typical.where("held_by > 1"), "shingle").where("key <> b").groupBy(F.col("key").alias("a"), "b").count()
     best = near.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
-    links = materialize(similar_pairs(best, sets))
-    joined = connected_components(links)
-
-    part = prefix.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    apart = part.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("shingle")
-    part = materialize(part.join(apart, "shingle"))
-    left, right = part.alias("l"), part.alias("r")
-    possible = (
-        (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.key") < F.col("r.key")) & (F.col("l.root") != F.col("r.root"))
-        & (7 * F.least("l.shared", "r.shared") >= 3 * (F.col("l.n") + F.col("r.n")))
-    )
-    pairs = (
-        left.join(right, possible).groupBy(F.col("l.key").alias("a"), F.col("r.key").alias("b"))
-        .agg(F.count("*").alias("common"), F.first(F.least("l.matches", "r.matches")).alias("matches"))
-        .where("common >= matches").select("a", "b")
-    )
-    return connected_components(links.unionByName(similar_pairs(pairs, sets)))
+    compared = materialize(compare_pairs(best, held))
+    links, apart = compared.where("linked").select("a", "b"), compared.where("NOT linked")
+
+    # Without a typical holder apart from it, a set counts as sharing all of its shingles, which rules nobody out.
+    rooted = held.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
+    rooted = rooted.join(apart.select(F.col("a").alias("key"), "common"), "key", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "key")).withColumn("common", F.coalesce("common", "n"))
+    pairs = _pairs_by_prefix(rooted).unionByName(_pairs_by_own(rooted, apart)).distinct()
+    return connected_components(links.unionByName(compare_pairs(pairs, held).where("linked").select("a", "b")))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
