@@ -201,11 +201,18 @@ def _compare(batches):
         yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "own", "linked"])
 
 
+def _light(rows: DataFrame) -> DataFrame:
+    """``rows``, stored already, sent to every task unless they are many, so that the sets they are joined with stay in place."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def compare_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) with ``common, own, linked``; ``sets`` has ``key``, ``n`` and the shingles ``held``."""
     right = sets.select(F.col("key").alias("b"), F.col("n").alias("m"), F.col("held").alias("y"))
     left = sets.select(F.col("key").alias("a"), "n", F.col("held").alias("x"))
-    both = pairs.join(right, "b").join(left, "a").select("a", "b", "n", "m", "x", "y")
+    pairs = materialize(pairs)
+    left = left.join(_light(pairs.select("a").distinct()), "a", "left_semi")
+    both = right.join(_light(pairs), "b").join(left, "a").select("a", "b", "n", "m", "x", "y")
     return both.mapInArrow(_compare, "a long, b long, common long, own array<long>, linked boolean")
 
 
@@ -243,8 +250,7 @@ def _pairs_by_own(sets: DataFrame, apart: DataFrame) -> DataFrame:
         l.shingle = r.shingle AND l.root <> r.root
         AND 3 * (l.n + r.n) > 7 * l.common AND 3 * (l.n + r.n) <= 7 * least(l.most, r.shared)
         AND (3 * (l.n + r.n) <= 7 * r.common OR struct(l.shared, l.key) < struct(r.shared, r.key))""")
-    own = F.broadcast(own.alias("l")) if own.count() <= BROADCAST_ROWS else own.alias("l")
-    return holders.alias("r").join(own, possible).select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
+    return holders.alias("r").join(_light(own).alias("l"), possible).select(F.least("l.key", "r.key").alias("a"), F.greatest("l.key", "r.key").alias("b"))
 
 
 def link_classes(sets: DataFrame) -> DataFrame:
@@ -261,8 +267,8 @@ def link_classes(sets: DataFrame) -> DataFrame:
     links, apart = compared.where("linked").select("a", "b"), compared.where("NOT linked")
 
     # Without a typical holder apart from it, a set counts as sharing all of its shingles, which rules nobody out.
-    rooted = held.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
-    rooted = rooted.join(apart.select(F.col("a").alias("key"), "common"), "key", "left")
+    rooted = held.join(_light(connected_components(links)).withColumnRenamed("node", "key"), "key", "left")
+    rooted = rooted.join(_light(apart.select(F.col("a").alias("key"), "common")), "key", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "key")).withColumn("common", F.coalesce("common", "n"))
     pairs = _pairs_by_prefix(rooted).unionByName(_pairs_by_own(rooted, apart)).distinct()
     return connected_components(links.unionByName(compare_pairs(pairs, held).where("linked").select("a", "b")))
@@ -278,7 +284,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = count_repeated(rows.where("doc_id IS NOT NULL").select("text"))
     enough = F.col("repeated") >= 1 + F.floor(F.ceil(0.75 * F.col("n")) / SET_PER_MATCH)
     left = materialize(classes.join(found, "key").where(enough).select(F.col("least_id").alias("doc_id"), "key"))
-    texts = rows.join(F.broadcast(left) if left.count() <= BROADCAST_ROWS else left, "doc_id").select("key", "text")
+    texts = rows.join(_light(left), "doc_id").select("key", "text")
     full = texts.mapInArrow(_full_sets, "key long, shingles binary")
     roots = link_classes(materialize(full.withColumn("n", (F.octet_length("shingles") / 8).cast("long"))))
 
